@@ -41,18 +41,23 @@ def dense_positions(
     order: str,
     pos: str = POS,
     block_span: int | None = None,
+    block_col: Column | None = None,
 ) -> DataFrame:
     """Add `pos`, the 0-based rank of each row within its key by `order` (unique per key).
 
     Rows are grouped into blocks of the order value (`block_span` units, default
     BLOCK_ROWS for integer orders and about six weeks of microseconds for
-    timestamps); only the per-block counts are windowed by key.
+    timestamps), or by `block_col`, any integer column that never decreases
+    along `order`; only the per-block counts are windowed by key.
     """
-    dtype = dict(df.dtypes)[order]
-    num = _order_number(order, dtype)
-    if block_span is None:
-        block_span = BLOCK_ROWS if not dtype.startswith("timestamp") else 3_600_000_000 * 24 * 42
-    staged = df.withColumn("_ob", F.floor(num / F.lit(block_span)).cast("long"))
+    if block_col is not None:
+        staged = df.withColumn("_ob", block_col.cast("long"))
+    else:
+        dtype = dict(df.dtypes)[order]
+        num = _order_number(order, dtype)
+        if block_span is None:
+            block_span = BLOCK_ROWS if not dtype.startswith("timestamp") else 3_600_000_000 * 24 * 42
+        staged = df.withColumn("_ob", F.floor(num / F.lit(block_span)).cast("long"))
     counts = staged.groupBy(*keys, "_ob").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*keys).orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")
