@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tsforge.functions.features import FEATURE_NAMES, series_arrays, with_series_features
 from tsforge.operators.metrics import regression_errors
@@ -17,8 +18,8 @@ from tsforge.operators.prepare import apply_standard_scaler, chronological_split
 from tsforge.operators.ridge import fit_ridge, predict_linear, ridge_one_feature
 from tsforge.operators.windows import DEFAULT_LAGS, DEFAULT_WINDOWS, lag_rolling_features, rolling_names, supervised_windows
 from tsforge.plans.signal import _lag_rolling_sql
-from tsforge.sources.sensor import CHANNELS, LOADS, clean_readings
-from tsforge.sources.tables import read_table
+from tsforge.sources.sensor import CHANNELS, LOADS, clean_readings, write_readings_table
+from tsforge.sources.tables import output_path, read_table, read_written
 
 KEYS = ["transformer_id"]
 ORDER = "reading_time"
@@ -31,9 +32,25 @@ def clean_sensor(spark: SparkSession, folder: str) -> DataFrame:
     return clean_readings(read_table(spark, folder, "sensor_readings"))
 
 
+READING_SCHEMA = T.StructType(
+    [T.StructField("transformer_id", T.LongType()), T.StructField("reading_time", T.TimestampType())]
+    + [T.StructField(c, T.DoubleType()) for c in CHANNELS]
+    + [T.StructField("received_at", T.TimestampType()), T.StructField("month", T.StringType())]
+)
+READING_COLUMNS = ["transformer_id", "reading_time", *CHANNELS, "received_at"]
+
+
 def sensor_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per transformer and hour: the latest received version wins."""
-    return clean_sensor(spark, folder)
+    """One current row per transformer and hour (the latest received version wins),
+    written as a table partitioned by month of reading_time.
+
+    A rerun rewrites the months present in the input, so late and revised
+    rows replace stored versions and a rerun over the same input changes
+    nothing. The written table is read back and returned.
+    """
+    path = output_path(spark, "sensor_readings_current", folder)
+    write_readings_table(clean_sensor(spark, folder), path)
+    return read_written(spark, path, READING_SCHEMA).select(*READING_COLUMNS)
 
 
 CLEAN_SENSOR_SQL = """

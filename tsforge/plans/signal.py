@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tsforge.functions.features import FEATURE_NAMES, series_arrays, with_series_features
 from tsforge.operators.windows import (
@@ -18,8 +19,8 @@ from tsforge.operators.windows import (
     lag_rolling_features,
     sliding_windows,
 )
-from tsforge.sources.signal import clean_samples
-from tsforge.sources.tables import read_table
+from tsforge.sources.signal import SAMPLE_COLUMNS, clean_samples, write_samples_table
+from tsforge.sources.tables import output_path, read_table, read_written
 
 KEYS = ["session_id"]
 WINDOW = 50
@@ -31,9 +32,30 @@ def clean_signal(spark: SparkSession, folder: str) -> DataFrame:
     return clean_samples(read_table(spark, folder, "signal_samples"))
 
 
+SAMPLE_SCHEMA = T.StructType(
+    [
+        T.StructField("session_id", T.LongType()),
+        T.StructField("sample_idx", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("bvp", T.DoubleType()),
+        T.StructField("label", T.IntegerType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+
+
 def signal_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean raw samples: one row per session and sample, earliest delivery kept."""
-    return clean_signal(spark, folder)
+    """Clean raw samples into the sample table: one row per session and sample,
+    earliest delivery kept, partitioned by UTC day of ts.
+
+    The table is written with dynamic partition overwrite, so a rerun or a
+    restart rewrites the same days and never duplicates a sample. The written
+    table is read back and returned.
+    """
+    path = output_path(spark, "signal_samples_clean", folder)
+    write_samples_table(clean_signal(spark, folder), path)
+    return read_written(spark, path, SAMPLE_SCHEMA).select(*SAMPLE_COLUMNS)
 
 
 CLEAN_SIGNAL_SQL = """

@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
@@ -39,6 +40,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = checkpoint_dir(spark, required=False)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     scratch = tempfile.mkdtemp(prefix="tsforge-ckpt-")
     spark.conf.set("spark.checkpoint.dir", scratch)
     spark.sparkContext.setCheckpointDir(scratch)
@@ -56,6 +59,10 @@ def checkpoint_dir(spark: SparkSession, required: bool = True) -> str | None:
     if value and not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(value)
     if required and not value:
+        if spark.sparkContext.master.startswith("local"):
+            # A single-machine session has no shared storage to name; a
+            # scratch folder of this machine serves the same purpose.
+            return ensure_checkpoint_dir(spark)
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return value
 

@@ -21,20 +21,13 @@ def dedupe_panel(raw: DataFrame) -> DataFrame:
 def panel_profile(raw: DataFrame) -> DataFrame:
     """Per dataset and split: series and class counts and length range, before cleaning."""
     rows = dedupe_panel(raw)
+    length = F.when(F.col("points").isNotNull(), F.size("points"))
     return rows.groupBy("dataset", "split").agg(
         F.count(F.lit(1)).alias("n_series"),
         F.count("label").alias("n_labelled"),
         F.count_distinct(strip_ws(F.col("label"))).cast("int").alias("n_classes"),
-        F.min(F.size("points")).cast("int").alias("min_length"),
-        F.max(F.size("points")).cast("int").alias("max_length"),
-    ).select(
-        "dataset",
-        "split",
-        "n_series",
-        "n_labelled",
-        "n_classes",
-        F.when(F.col("min_length") >= 0, F.col("min_length")).alias("min_length"),
-        F.when(F.col("max_length") >= 0, F.col("max_length")).alias("max_length"),
+        F.min(length).cast("int").alias("min_length"),
+        F.max(length).cast("int").alias("max_length"),
     )
 
 
