@@ -27,7 +27,8 @@ c = x - mu, z = c / (s + eps), d the first differences, H(p) = -sum p ln(p + eps
 21 time_reversibility mean(d^3)
 22 diff_variance      sample variance of d; 0 when n <= 2
 
-A correlation with a constant side is undefined and gives NULL, as does
+The mean of a constant series is its value exactly. A correlation with a
+constant side is undefined and gives NULL, as does
 time_reversibility of one value. A NULL or empty series, or one holding a
 NULL or NaN element, gives NULL for every feature.
 
@@ -78,7 +79,7 @@ _SPECTRAL_SCHEMA = T.StructType([T.StructField(f, T.DoubleType()) for f in _SPEC
 
 def _acf_and_spectrum_one(x: np.ndarray) -> tuple:
     n = len(x)
-    xn = x - np.mean(x)
+    xn = x - (x[0] if x.min() == x.max() else np.mean(x))
     acf = np.correlate(xn, xn, mode="full")[n - 1 :]
     acf_norm = acf / acf[0] if acf[0] != 0 else acf
     below = np.flatnonzero(acf_norm < 1.0 / np.e)
@@ -115,7 +116,7 @@ def _pearson(p: str, q: str) -> str:
 
 
 def _hurst_half(seg: str) -> str:
-    m = f"(aggregate({seg}, 0D, (a, v) -> a + v) / size({seg}))"
+    m = f"IF(array_min({seg}) = array_max({seg}), {seg}[0], aggregate({seg}, 0D, (a, v) -> a + v) / size({seg}))"
     cum = (
         f"aggregate({seg}, named_struct('c', 0D, 'lo', double('inf'), 'hi', double('-inf')), "
         f"(acc, v) -> named_struct('c', acc.c + (v - {m}), 'lo', least(acc.lo, acc.c + (v - {m})), "
@@ -190,8 +191,10 @@ def _prepare(df: DataFrame, values: str) -> DataFrame:
         "_xs", F.when(F.col("_ok"), F.col(values)).otherwise(F.array(F.lit(0.0)))
     )
     staged = staged.withColumn("_n", F.size("_xs"))
-    staged = staged.withColumn("_mu", F.expr("aggregate(_xs, 0D, (a, v) -> a + v) / _n"))
     staged = staged.withColumn("_mn", F.array_min("_xs")).withColumn("_mx", F.array_max("_xs"))
+    # A constant series (min = max) has its value as exact mean; a running sum
+    # would leave a rounding residue that flips the comparisons with the mean.
+    staged = staged.withColumn("_mu", F.expr("IF(_mn = _mx, _mn, aggregate(_xs, 0D, (a, v) -> a + v) / _n)"))
     staged = staged.withColumn(
         "_s", F.expr("IF(_n > 1, sqrt(aggregate(_xs, 0D, (a, v) -> a + (v - _mu) * (v - _mu)) / (_n - 1)), 0D)")
     )
