@@ -32,10 +32,10 @@ constant side is undefined and gives NULL, as does
 time_reversibility of one value. A NULL or empty series, or one holding a
 NULL or NaN element, gives NULL for every feature.
 
-Everything except features 6, 7 and 14-16 is a native higher-order-function
-expression evaluated inside the scan's projection. Those five need the whole
-autocorrelation and the spectrum, which a vectorised Arrow kernel computes
-with NumPy per batch of rows.
+The 22 features are computed by one vectorised NumPy kernel over Arrow
+batches: series of equal length in a batch are stacked into a matrix, so a
+table of windows is processed a matrix at a time. The two corrected forms
+are native higher-order-function expressions.
 """
 
 from __future__ import annotations
@@ -73,111 +73,140 @@ FEATURE_NAMES = [
 
 EPS = 1e-10
 
-_SPECTRAL_FIELDS = ["first_1e_crossing", "first_zero_acf", "spectral_entropy", "peak_freq", "high_low_freq_ratio"]
-_SPECTRAL_SCHEMA = T.StructType([T.StructField(f, T.DoubleType()) for f in _SPECTRAL_FIELDS])
-
-
-def _acf_and_spectrum_one(x: np.ndarray) -> tuple:
-    n = len(x)
-    xn = x - (x[0] if x.min() == x.max() else np.mean(x))
-    acf = np.correlate(xn, xn, mode="full")[n - 1 :]
-    acf_norm = acf / acf[0] if acf[0] != 0 else acf
-    below = np.flatnonzero(acf_norm < 1.0 / np.e)
-    first_1e = float(below[0]) if len(below) else float(n)
-    changes = np.flatnonzero(np.diff(np.sign(acf_norm)))
-    first_zero = float(changes[0]) if len(changes) else float(n)
-    power = np.abs(np.fft.rfft(x)) ** 2
-    power = power / (power.sum() + EPS)
-    entropy = float(-np.sum(power * np.log(power + EPS)))
-    peak = float(np.fft.rfftfreq(n)[np.argmax(power)])
-    mid = len(power) // 2
-    ratio = float((power[mid:].sum() + EPS) / (power[:mid].sum() + EPS))
-    return first_1e, first_zero, entropy, peak, ratio
-
-
-@F.pandas_udf(_SPECTRAL_SCHEMA)
-def acf_and_spectrum(values: pd.Series) -> pd.DataFrame:
-    """Autocorrelation crossings and spectral summaries of each (clean, non-empty) array."""
-    rows = [_acf_and_spectrum_one(np.asarray(v, dtype=float)) for v in values]
-    return pd.DataFrame(rows, columns=_SPECTRAL_FIELDS, dtype=float)
-
-
-def _pearson(p: str, q: str) -> str:
-    """SQL for the Pearson correlation of two equal-length arrays; NULL if a side is constant."""
-    mp = f"(aggregate({p}, 0D, (a, v) -> a + v) / size({p}))"
-    mq = f"(aggregate({q}, 0D, (a, v) -> a + v) / size({q}))"
-    sxy = f"aggregate(zip_with({p}, {q}, (a, b) -> (a - {mp}) * (b - {mq})), 0D, (acc, v) -> acc + v)"
-    sxx = f"aggregate({p}, 0D, (a, v) -> a + (v - {mp}) * (v - {mp}))"
-    syy = f"aggregate({q}, 0D, (a, v) -> a + (v - {mq}) * (v - {mq}))"
-    return (
-        f"CASE WHEN array_min({p}) = array_max({p}) OR array_min({q}) = array_max({q}) THEN CAST(NULL AS DOUBLE) "
-        f"ELSE greatest(-1D, least(1D, ({sxy}) / sqrt({sxx}) / sqrt({syy}))) END"
-    )
-
-
-def _hurst_half(seg: str) -> str:
-    m = f"IF(array_min({seg}) = array_max({seg}), {seg}[0], aggregate({seg}, 0D, (a, v) -> a + v) / size({seg}))"
-    cum = (
-        f"aggregate({seg}, named_struct('c', 0D, 'lo', double('inf'), 'hi', double('-inf')), "
-        f"(acc, v) -> named_struct('c', acc.c + (v - {m}), 'lo', least(acc.lo, acc.c + (v - {m})), "
-        f"'hi', greatest(acc.hi, acc.c + (v - {m}))))"
-    )
-    sd = f"(sqrt(aggregate({seg}, 0D, (a, v) -> a + (v - {m}) * (v - {m})) / (size({seg}) - 1)) + {EPS})"
-    return f"(({cum}).hi - ({cum}).lo) / {sd}"
-
-
-def _entropy_of_counts(counts: str, total: str) -> str:
-    return (
-        f"-aggregate({counts}, 0D, (a, c) -> a + IF(c > 0, (c / ({total})) * ln(c / ({total}) + {EPS}), 0D))"
-    )
-
-
-_NATIVE = {
-    "mean": "_mu",
-    "std": "_s",
-    "skewness": f"aggregate(_xs, 0D, (a, v) -> a + pow((v - _mu) / (_s + {EPS}), 3)) / _n",
-    "kurtosis": f"aggregate(_xs, 0D, (a, v) -> a + pow((v - _mu) / (_s + {EPS}), 4)) / _n - 3D",
-    "above_mean": "size(filter(_xs, v -> v > _mu)) / _n",
-    "n_zero_crossings": (
-        "CAST(size(filter(zip_with(slice(_sg, 2, _n - 1), slice(_sg, 1, _n - 1), (p, q) -> p != q), b -> b)) AS DOUBLE)"
-    ),
-    "longest_above_mean": (
-        "CAST(CASE WHEN array_position(transform(_xs, v -> v - _mu <= 0), true) = 0 THEN _n "
-        "ELSE array_position(transform(_xs, v -> v - _mu <= 0), true) - 1 END AS DOUBLE)"
-    ),
-    "outlier_fraction": f"size(filter(_xs, v -> abs((v - _mu) / (_s + {EPS})) > 2)) / _n",
-    "hist_entropy": _entropy_of_counts("_hc", f"_n + {EPS}"),
-    "perm_entropy": (
-        "CASE WHEN _n >= 3 THEN "
-        + _entropy_of_counts(
-            "transform(sequence(0, 7), k -> size(filter(transform(sequence(0, _n - 3), i -> "
-            "IF(_xs[i] <= _xs[i + 1], 4, 0) + IF(_xs[i] <= _xs[i + 2], 2, 0) + IF(_xs[i + 1] <= _xs[i + 2], 1, 0)), "
-            "c -> c = k)))",
-            "_n - 2",
+_FEATURE_SCHEMA = T.StructType([T.StructField(f, T.DoubleType()) for f in FEATURE_NAMES])
+
+# Up to this length the autocorrelation is summed directly (exact zeros stay
+# zero, so sign tests are exact); longer series use the FFT.
+DIRECT_ACF_MAX = 4096
+
+
+def _rowwise_pearson(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Pearson correlation per row of two equal-shape matrices; NaN where a side is constant."""
+    const = (a.min(1) == a.max(1)) | (b.min(1) == b.max(1))
+    ca = a - a.mean(1, keepdims=True)
+    cb = b - b.mean(1, keepdims=True)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        r = np.sum(ca * cb, 1) / np.sqrt(np.sum(ca * ca, 1)) / np.sqrt(np.sum(cb * cb, 1))
+    r = np.clip(r, -1.0, 1.0)
+    r[const] = np.nan
+    return r
+
+
+def _entropy_rows(p: np.ndarray) -> np.ndarray:
+    return -np.sum(p * np.log(p + EPS), 1)
+
+
+def _first_true(mask: np.ndarray, default: int) -> np.ndarray:
+    """Index of the first True per row, or `default`."""
+    has = mask.any(1)
+    return np.where(has, mask.argmax(1), default).astype(float)
+
+
+def features_matrix(x: np.ndarray) -> np.ndarray:
+    """The 22 features of each row of `x` (m series of equal length n, no NaN)."""
+    m, n = x.shape
+    out = np.full((m, len(FEATURE_NAMES)), np.nan)
+    col = {f: i for i, f in enumerate(FEATURE_NAMES)}
+    lo, hi = x.min(1), x.max(1)
+    const = lo == hi
+    mu = np.where(const, x[:, 0], x.mean(1))
+    c = x - mu[:, None]
+    s = np.sqrt(np.sum(c * c, 1) / (n - 1)) if n > 1 else np.zeros(m)
+    z = c / (s[:, None] + EPS)
+    out[:, col["mean"]] = mu
+    out[:, col["std"]] = s
+    out[:, col["skewness"]] = np.mean(z ** 3, 1)
+    out[:, col["kurtosis"]] = np.mean(z ** 4, 1) - 3.0
+    out[:, col["above_mean"]] = np.mean(x > mu[:, None], 1)
+    if n <= DIRECT_ACF_MAX:
+        a = np.stack([np.sum(c[:, : n - k] * c[:, k:], 1) for k in range(n)], 1)
+    else:
+        spec = np.fft.rfft(c, 2 * n, axis=1)
+        a = np.fft.irfft(spec * np.conj(spec), 2 * n, axis=1)[:, :n]
+    a0 = a[:, :1]
+    r = np.where(a0 != 0, a / np.where(a0 != 0, a0, 1.0), a)
+    out[:, col["first_1e_crossing"]] = _first_true(r < 1.0 / np.e, n)
+    sr = np.sign(r)
+    out[:, col["first_zero_acf"]] = _first_true(sr[:, 1:] != sr[:, :-1], n) if n > 1 else float(n)
+    sc = np.sign(c)
+    out[:, col["n_zero_crossings"]] = np.sum(sc[:, 1:] != sc[:, :-1], 1)
+    out[:, col["longest_above_mean"]] = _first_true(c <= 0, n)
+    out[:, col["outlier_fraction"]] = np.mean(np.abs(z) > 2, 1)
+    width = (hi - lo) / 10
+    counts = np.stack(
+        [
+            np.sum((x >= (b * width + lo)[:, None]) & ((b == 9) | (x < ((b + 1) * width + lo)[:, None])), 1)
+            for b in range(10)
+        ],
+        1,
+    ).astype(float)
+    counts[const] = 0.0
+    counts[const, 0] = n
+    out[:, col["hist_entropy"]] = _entropy_rows(counts / (n + EPS))
+    if n >= 3:
+        codes = (
+            (x[:, :-2] <= x[:, 1:-1]) * 4 + (x[:, :-2] <= x[:, 2:]) * 2 + (x[:, 1:-1] <= x[:, 2:]) * 1
         )
-        + " ELSE 0D END"
-    ),
-    "lempel_ziv": "1D",
-    "hurst": (
-        "CASE WHEN _n > 20 THEN ln(("
-        + _hurst_half("slice(_xs, 1, _n div 2)")
-        + " + "
-        + _hurst_half("slice(_xs, _n div 2 + 1, _n - _n div 2)")
-        + f") / 2 + {EPS}) / ln(_n div 2 + {EPS}) ELSE 0.5D END"
-    ),
-    "acf_lag1": "CASE WHEN _n > 1 THEN " + _pearson("slice(_xs, 1, _n - 1)", "slice(_xs, 2, _n - 1)") + " ELSE 0D END",
-    "acf_lag2": "CASE WHEN _n > 2 THEN " + _pearson("slice(_xs, 1, _n - 2)", "slice(_xs, 3, _n - 2)") + " ELSE 0D END",
-    "nonlinearity": (
-        "CASE WHEN _n > 3 THEN abs("
-        + _pearson("slice(_xs, 1, _n - 1)", "transform(slice(_xs, 2, _n - 1), v -> v * v)")
-        + ") ELSE 0D END"
-    ),
-    "time_reversibility": "CASE WHEN _n > 1 THEN aggregate(_d, 0D, (a, v) -> a + pow(v, 3)) / (_n - 1) END",
-    "diff_variance": (
-        "CASE WHEN _n > 2 THEN aggregate(_d, 0D, (a, v) -> a + (v - aggregate(_d, 0D, (s, w) -> s + w) / (_n - 1)) "
-        "* (v - aggregate(_d, 0D, (s, w) -> s + w) / (_n - 1))) / (_n - 2) ELSE 0D END"
-    ),
-}
+        freq = np.stack([np.sum(codes == k, 1) for k in range(8)], 1) / (n - 2)
+        out[:, col["perm_entropy"]] = _entropy_rows(freq)
+    else:
+        out[:, col["perm_entropy"]] = 0.0
+    out[:, col["lempel_ziv"]] = 1.0
+    power = np.abs(np.fft.rfft(x, axis=1)) ** 2
+    q = power / (power.sum(1, keepdims=True) + EPS)
+    out[:, col["spectral_entropy"]] = _entropy_rows(q)
+    out[:, col["peak_freq"]] = q.argmax(1) / n
+    mid = q.shape[1] // 2
+    out[:, col["high_low_freq_ratio"]] = (q[:, mid:].sum(1) + EPS) / (q[:, :mid].sum(1) + EPS)
+    if n > 20:
+        h = n // 2
+        rs = []
+        for seg in (x[:, :h], x[:, h:]):
+            sm = np.where(seg.min(1) == seg.max(1), seg[:, 0], seg.mean(1))
+            dev = seg - sm[:, None]
+            cs = np.cumsum(dev, 1)
+            sd = np.sqrt(np.sum(dev * dev, 1) / (seg.shape[1] - 1))
+            rs.append((cs.max(1) - cs.min(1)) / (sd + EPS))
+        out[:, col["hurst"]] = np.log((rs[0] + rs[1]) / 2 + EPS) / np.log(h + EPS)
+    else:
+        out[:, col["hurst"]] = 0.5
+    out[:, col["acf_lag1"]] = _rowwise_pearson(x[:, :-1], x[:, 1:]) if n > 1 else 0.0
+    out[:, col["acf_lag2"]] = _rowwise_pearson(x[:, :-2], x[:, 2:]) if n > 2 else 0.0
+    out[:, col["nonlinearity"]] = np.abs(_rowwise_pearson(x[:, :-1], x[:, 1:] ** 2)) if n > 3 else 0.0
+    d = np.diff(x, axis=1)
+    out[:, col["time_reversibility"]] = np.mean(d ** 3, 1) if n > 1 else np.nan
+    out[:, col["diff_variance"]] = np.var(d, axis=1, ddof=1) if n > 2 else 0.0
+    return out
+
+
+@F.pandas_udf(_FEATURE_SCHEMA)
+def series_feature_kernel(values: pd.Series) -> pd.DataFrame:
+    """All 22 features of each array in an Arrow batch.
+
+    Rows are grouped by length and each group is computed as one matrix.
+    Invalid rows (NULL, empty, NULL or NaN element) get NULL features.
+    """
+    result = np.full((len(values), len(FEATURE_NAMES)), np.nan)
+    valid = np.zeros(len(values), dtype=bool)
+    by_length: dict[int, list[int]] = {}
+    arrays = []
+    for i, v in enumerate(values):
+        if v is None or len(v) == 0:
+            arrays.append(None)
+            continue
+        arr = np.asarray(v, dtype=float)
+        if np.isnan(arr).any():
+            arrays.append(None)
+            continue
+        arrays.append(arr)
+        valid[i] = True
+        by_length.setdefault(len(arr), []).append(i)
+    for _, rows in by_length.items():
+        result[rows] = features_matrix(np.stack([arrays[i] for i in rows]))
+    frame = pd.DataFrame(result, columns=FEATURE_NAMES).astype("Float64")
+    # NaN marks an undefined feature (a constant side of a correlation) and
+    # every feature of an invalid row; both are NULL.
+    return frame.mask(frame.isna(), pd.NA)
 
 
 def valid_series(values: Column) -> Column:
@@ -195,41 +224,19 @@ def _prepare(df: DataFrame, values: str) -> DataFrame:
     # A constant series (min = max) has its value as exact mean; a running sum
     # would leave a rounding residue that flips the comparisons with the mean.
     staged = staged.withColumn("_mu", F.expr("IF(_mn = _mx, _mn, aggregate(_xs, 0D, (a, v) -> a + v) / _n)"))
-    staged = staged.withColumn(
-        "_s", F.expr("IF(_n > 1, sqrt(aggregate(_xs, 0D, (a, v) -> a + (v - _mu) * (v - _mu)) / (_n - 1)), 0D)")
-    )
-    staged = staged.withColumn("_d", F.expr("zip_with(slice(_xs, 2, _n - 1), slice(_xs, 1, _n - 1), (p, q) -> p - q)"))
-    staged = staged.withColumn("_sg", F.expr("transform(_xs, v -> signum(v - _mu))"))
-    staged = staged.withColumn(
-        "_hc",
-        F.expr(
-            "CASE WHEN _mn = _mx THEN array(_n) ELSE transform(sequence(0, 9), b -> size(filter(_xs, "
-            "v -> v >= b * ((_mx - _mn) / 10) + _mn AND (b = 9 OR v < (b + 1) * ((_mx - _mn) / 10) + _mn)))) END"
-        ),
-    )
     return staged
 
 
-_STAGE_COLUMNS = ["_ok", "_xs", "_n", "_mu", "_mn", "_mx", "_s", "_d", "_sg", "_hc", "_spec"]
-
-
 def with_series_features(df: DataFrame, values: str = "points", keep: list[str] | None = None) -> DataFrame:
     """Append the 22 features of the array column `values`, in canonical order.
 
-    Pure projection: no shuffle, so it runs where the rows already are. `keep`
-    lists the input columns to carry (default: all of them).
+    A projection (no shuffle): the rows' arrays go to the vectorised kernel
+    in Arrow batches where the rows already are. `keep` lists the input
+    columns to carry (default: all of them).
     """
     carry = list(df.columns) if keep is None else list(keep)
-    staged = _prepare(df, values)
-    staged = staged.withColumn("_spec", F.when(F.col("_ok"), acf_and_spectrum(F.col("_xs"))))
-    out = []
-    for name in FEATURE_NAMES:
-        if name in _SPECTRAL_FIELDS:
-            expr = F.col(f"_spec.{name}")
-        else:
-            expr = F.expr(_NATIVE[name])
-        out.append(F.when(F.col("_ok"), expr.cast("double")).alias(name))
-    return staged.select(*[F.col(c) for c in carry], *out)
+    staged = df.withColumn("_f", series_feature_kernel(F.col(values)))
+    return staged.select(*[F.col(c) for c in carry], *[F.col(f"_f.{f}").alias(f) for f in FEATURE_NAMES])
 
 
 _LONGEST_RUN = (

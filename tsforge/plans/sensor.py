@@ -18,6 +18,7 @@ from tsforge.operators.prepare import apply_standard_scaler, chronological_split
 from tsforge.operators.ridge import fit_ridge, predict_linear, ridge_one_feature
 from tsforge.operators.windows import DEFAULT_LAGS, DEFAULT_WINDOWS, lag_rolling_features, rolling_names, supervised_windows
 from tsforge.plans.signal import _lag_rolling_sql
+from tsforge.session import materialize
 from tsforge.sources.sensor import CHANNELS, LOADS, clean_readings, write_readings_table
 from tsforge.sources.tables import output_path, read_table, read_written
 
@@ -119,9 +120,9 @@ FROM (SELECT transformer_id, reading_time,
 
 def scaled_features(spark: SparkSession, folder: str, causal: bool = False) -> DataFrame:
     """Features standardised with each transformer's train-row mean and population std."""
-    rows = split_features(spark, folder, causal)
+    rows = materialize(split_features(spark, folder, causal))
     stats = fit_standard_scaler(rows, KEYS, FEATURES, F.col("split") == "train")
-    return apply_standard_scaler(rows, stats, KEYS, FEATURES)
+    return materialize(apply_standard_scaler(rows, stats, KEYS, FEATURES))
 
 
 def sensor_standard_scale(spark: SparkSession, folder: str) -> DataFrame:

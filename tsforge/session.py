@@ -73,3 +73,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/tsforge/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute `df` once and cut its lineage with a reliable checkpoint.
+
+    Used where one intermediate table feeds several branches (fits and
+    predictions), so the branches read stored rows instead of recomputing
+    the whole plan; a lost executor re-reads the checkpoint files.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
