@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tsforge.functions.features import FEATURE_NAMES, series_arrays, with_series_features
+from tsforge.operators.longseries import long_series_features
+from tsforge.operators.sequence import dense_positions
 from tsforge.operators.windows import (
     delay_embedding,
     label_segments,
@@ -228,11 +230,30 @@ def signal_window_features(spark: SparkSession, folder: str) -> DataFrame:
     return feats.select("session_id", "window_start", "label", *FEATURE_NAMES)
 
 
-def session_signal_features(spark: SparkSession, folder: str) -> DataFrame:
+# Sessions up to this many samples are gathered into one array row; longer
+# ones are computed in long form, never held by one task.
+SESSION_ARRAY_MAX = 1 << 14
+
+
+def session_features(clean: DataFrame, array_max: int = SESSION_ARRAY_MAX) -> DataFrame:
     """The 22 features of each whole session, in sample order, gaps closed up."""
-    arrays = series_arrays(clean_signal(spark, folder), KEYS, "sample_idx", "bvp")
-    feats = with_series_features(arrays, "points", keep=["session_id", "_rows"])
-    return feats.select("session_id", F.col("_rows").alias("n_samples"), *FEATURE_NAMES)
+    sizes = clean.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    short = clean.join(sizes.where(F.col("_n") <= array_max).select(*KEYS), KEYS, "left_semi")
+    long_ = clean.join(sizes.where(F.col("_n") > array_max).select(*KEYS), KEYS, "left_semi")
+    arrays = series_arrays(short, KEYS, "sample_idx", "bvp")
+    small = with_series_features(arrays, "points", keep=["session_id", "_rows"]).select(
+        "session_id", F.col("_rows").alias("n_samples"), *FEATURE_NAMES
+    )
+    positioned = dense_positions(long_.select(*KEYS, "sample_idx", "bvp"), KEYS, "sample_idx")
+    large = long_series_features(positioned, KEYS, "bvp").select(
+        "session_id", F.col("n").alias("n_samples"), *FEATURE_NAMES
+    )
+    return small.unionByName(large)
+
+
+def session_signal_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 22 features of each whole session, the very long ones included."""
+    return session_features(clean_signal(spark, folder))
 
 
 def approx_session_quantiles(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
