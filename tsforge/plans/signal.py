@@ -230,9 +230,9 @@ def signal_window_features(spark: SparkSession, folder: str) -> DataFrame:
     return feats.select("session_id", "window_start", "label", *FEATURE_NAMES)
 
 
-# Sessions up to this many samples are gathered into one array row; longer
+# Sessions up to this many samples (an 8 MB array) are gathered into one row; longer
 # ones are computed in long form, never held by one task.
-SESSION_ARRAY_MAX = 1 << 14
+SESSION_ARRAY_MAX = 1 << 20
 
 
 def session_features(clean: DataFrame, array_max: int = SESSION_ARRAY_MAX) -> DataFrame:
