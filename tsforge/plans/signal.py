@@ -21,6 +21,7 @@ from tsforge.operators.windows import (
     lag_rolling_features,
     sliding_windows,
 )
+from tsforge.session import materialize
 from tsforge.sources.signal import SAMPLE_COLUMNS, clean_samples, write_samples_table
 from tsforge.sources.tables import output_path, read_table, read_written
 
@@ -237,13 +238,17 @@ SESSION_ARRAY_MAX = 1 << 20
 
 def session_features(clean: DataFrame, array_max: int = SESSION_ARRAY_MAX) -> DataFrame:
     """The 22 features of each whole session, in sample order, gaps closed up."""
-    sizes = clean.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = materialize(clean.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n")))
     short = clean.join(sizes.where(F.col("_n") <= array_max).select(*KEYS), KEYS, "left_semi")
-    long_ = clean.join(sizes.where(F.col("_n") > array_max).select(*KEYS), KEYS, "left_semi")
     arrays = series_arrays(short, KEYS, "sample_idx", "bvp")
     small = with_series_features(arrays, "points", keep=["session_id", "_rows"]).select(
         "session_id", F.col("_rows").alias("n_samples"), *FEATURE_NAMES
     )
+    # The size table has one row per session; when no session exceeds the
+    # array limit the long-form plan (many FFT stages) is not built at all.
+    if sizes.where(F.col("_n") > array_max).limit(1).count() == 0:
+        return small
+    long_ = clean.join(sizes.where(F.col("_n") > array_max).select(*KEYS), KEYS, "left_semi")
     positioned = dense_positions(long_.select(*KEYS, "sample_idx", "bvp"), KEYS, "sample_idx")
     large = long_series_features(positioned, KEYS, "bvp").select(
         "session_id", F.col("n").alias("n_samples"), *FEATURE_NAMES
