@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tests.feature_reference import features, longest_run, lz_complexity
+from tests.feature_numpy import features, longest_run, lz_complexity
 from tsforge.functions.features import FEATURE_NAMES, with_corrected_features, with_series_features
 from tsforge.plans import panel
 
