@@ -409,3 +409,8 @@ FORECAST_VS_ACTUAL_SQL = (
 SELECT doc_id, CAST(t AS INTEGER) AS t, actual, lr[t + 1] AS pred_lr, emb[t + 1] AS pred_emb FROM x
 """
 )
+
+
+INVALID_RESULT_DOCS_SQL = "WITH " + _DOCS_SQL.rstrip().rstrip(",") + """
+SELECT doc_id, path, written_at FROM d WHERE NOT json_valid(b)
+"""
