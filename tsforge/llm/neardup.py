@@ -192,7 +192,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), shares).cast("string"))
         .otherwise(F.concat_ws("-", F.hex("group"), F.least("block", "other"), F.greatest("block", "other"))).alias("task"),
         (F.col("block") > F.col("other")).cast("int").alias("side"),
-    )
+    )
     links = materialize(similar_links(pairs, percent))
 
     classes = connected_components(links).withColumnRenamed("node", "key")
