@@ -34,6 +34,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[[32, 9, 10, 11, 12, 13]] = False
+#: Bytes of ASCII letters and digits and of all other scripts.
+ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -81,13 +83,16 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every word; a word never crosses texts."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every word; a word never crosses texts.
+
+    `in_word` says for each byte value whether it belongs to words.
+    """
     n = len(data)
     if not n:
         empty = np.empty(0, np.int64)
         return empty, empty, empty
-    inside = _IN_WORD[data]
+    inside = in_word[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
