@@ -101,3 +101,11 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _IN_
     closes[edges - 1] = inside[edges - 1]
     start = np.flatnonzero(opens)
     return start, np.flatnonzero(closes) + 1, np.searchsorted(offsets, start, "right") - 1
+
+
+def text_hashes(column: pa.Array) -> np.ndarray:
+    """Hash of each whole text."""
+    parts = [np.empty(0, np.uint64)]
+    for _, data, offsets in slices(column):
+        parts.append(substring_hash(prefix_hashes(data), offsets[:-1], offsets[1:]))
+    return np.concatenate(parts)
