@@ -76,11 +76,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Compute `df` once and cut its lineage with a reliable checkpoint.
+    """Compute `df` once, store it in the shared folder and read it from there.
 
     Used where one intermediate table feeds several branches (fits and
-    predictions), so the branches read stored rows instead of recomputing
-    the whole plan; a lost executor re-reads the checkpoint files.
+    predictions), so the branches read stored rows instead of recomputing the
+    whole plan; after a lost executor the stored files are read again. A reliable
+    checkpoint would compute the plan twice, once to run it and once to store it.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
