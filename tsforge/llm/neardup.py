@@ -169,7 +169,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     Null, empty and word-free texts have no shingles and stay alone. Rows that
     repeat a doc_id with other text are documents of their own.
     """
-    keyed = docs.select("doc_id", "text", F.unhex(F.md5(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))).alias("key"))
+    none = F.lit(-(1 << 63)).cast("long")  # stands for a null id
+    keyed = docs.select(F.coalesce("doc_id", none).alias("doc_id"), "text", F.unhex(F.md5(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))).alias("key"))
     sketches = materialize(sketch(keyed))
     worded = sketches.where("n_shingles > 0")
     distinct = worded.groupBy("key").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("doc_id"))
@@ -200,7 +201,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     smallest = grouped.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     alone = sketches.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     linked = grouped.join(smallest, "class").select("doc_id", "n_shingles", "component_id")
-    return linked.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    both = linked.unionByName(alone).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return both.withColumns({c: F.nullif(F.col(c), none) for c in ("doc_id", "component_id")})
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -177,7 +177,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     counted within the stored partitions, then over them, so no length (a third of
     all pieces may share one) is gathered in one task.
     """
-    stored = materialize(pieces).withColumn("__part", F.spark_partition_id())
+    stored = materialize(pieces.withColumn("__part", F.spark_partition_id()))
     by_part = stored.groupBy("__part", "length").count()
     histogram = np.zeros(window + 1, np.int64)
     for length, n in by_part.groupBy("length").agg(F.sum("count")).collect():  # at most `window` rows

@@ -110,10 +110,12 @@ def clean_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Data
 
     `n_chars` follows the new text.
     """
-    verdicts = judge_quality(docs, max_documents).where("kept").select("doc_id", "text_key", "removed_lines").dropDuplicates(["doc_id", "text_key"])
-    keyed = docs.withColumn("text_key", _text_key(F.col("text"))).join(verdicts, ["doc_id", "text_key"])
-    lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("removed_lines", line_hash(x)))
-    keyed = keyed.withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
+    row_id = F.coalesce("doc_id", F.lit(-1)).alias("__id")
+    kept = judge_quality(docs, max_documents).where("kept")
+    verdicts = kept.select(row_id, F.col("text_key").alias("__key"), F.col("removed_lines").alias("__removed")).dropDuplicates(["__id", "__key"])
+    keyed = docs.select("*", row_id, _text_key(F.col("text")).alias("__key")).join(verdicts, ["__id", "__key"])
+    lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("__removed", line_hash(x)))
+    keyed = keyed.withColumn("text", F.when(F.col("__removed").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
     return keyed.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
