@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Every so many buckets, the place of their end is stored.
-SAMPLED = 32
+#: For every so many bits of the unary part, the number of zeros before is stored.
+BLOCK_BITS = 256
 _U = np.uint64
 
 
@@ -16,7 +16,7 @@ def encode(values: np.ndarray) -> dict[str, np.ndarray]:
     high = (values >> _U(low_bits)).astype(np.int64)
     marks = np.zeros(n + (int(high[-1]) if n else 0) + 2, bool)
     marks[high + np.arange(n)] = True
-    ends = np.flatnonzero(~marks)[::SAMPLED]
+    zeros = np.concatenate([[0], np.cumsum(~marks)])[::BLOCK_BITS]
     low = [np.zeros(0, np.uint8)]
     for at in range(0, n, 1 << 16):  # multiples of eight values fill whole bytes
         part = values[at : at + (1 << 16), None] >> np.arange(low_bits, dtype=np.uint64) & _U(1)
@@ -26,7 +26,7 @@ def encode(values: np.ndarray) -> dict[str, np.ndarray]:
         "shape": np.array([n, low_bits, int(high[-1]) if n else -1], np.int64),
         "low": np.concatenate([*low, pad]),
         "high": np.concatenate([np.packbits(marks, bitorder="little"), pad]),
-        "ends": ends.astype(np.uint32),
+        "zeros": zeros.astype(np.uint32),
     }
 
 
@@ -39,11 +39,9 @@ def _words(data: np.ndarray, bit: np.ndarray) -> np.ndarray:
 def _bucket_end(arrays: dict[str, np.ndarray], bucket: np.ndarray) -> np.ndarray:
     """Place of the zero that closes each bucket in the unary part."""
     high = arrays["high"]
-    place = arrays["ends"][bucket // SAMPLED].astype(np.int64)
-    rest = bucket % SAMPLED
-    place += rest > 0
-    rest = np.maximum(rest - 1, -1)
-    active = np.flatnonzero(rest >= 0)
+    block = np.searchsorted(arrays["zeros"], bucket.astype(np.uint32), "right") - 1
+    place, rest = block * BLOCK_BITS, bucket - arrays["zeros"][block]
+    active = np.arange(len(bucket))
     mask = _U((1 << 56) - 1)
     while len(active):
         zeros = ~_words(high, place[active]) & mask
@@ -78,7 +76,12 @@ def find(arrays: dict[str, np.ndarray], wanted: np.ndarray) -> np.ndarray:
         return out
     bucket, target = bucket[inside], wanted[inside] & _U((1 << low_bits) - 1)
     start = np.where(bucket > 0, _bucket_end(arrays, np.maximum(bucket - 1, 0)) + 1 - bucket, 0)
-    stop = end = _bucket_end(arrays, bucket) - bucket
+    # A bucket's elements are a run of ones; only long runs need another search.
+    ones = _words(arrays["high"], start + bucket)
+    size = np.bitwise_count(ones & ~(ones + _U(1))).astype(np.int64)
+    long = np.flatnonzero(size > 56)
+    size[long] = _bucket_end(arrays, bucket[long]) - bucket[long] - start[long]
+    stop = end = start + size
     mask, low = _U((1 << low_bits) - 1), arrays["low"]
     open_ = np.flatnonzero(start < stop)
     stop = stop.copy()

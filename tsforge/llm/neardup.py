@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsforge.llm.components import connected_components
@@ -22,6 +22,8 @@ from tsforge.llm.text import lower_ascii, mix, prefix_hashes, slices, substring_
 from tsforge.session import materialize
 
 SHINGLE_WORDS = 5
+#: Least share of common shingles of linked documents, in percent.
+MIN_SIMILARITY = 85
 #: 32 bands of 7: a pair of similarity 0.85 is missed with a chance of 4 in a million.
 BANDS, BAND_REGISTERS = 32, 7
 MANTISSA_BITS = 10
@@ -160,17 +162,22 @@ def similar_links(members: DataFrame, percent: int) -> DataFrame:
     return members.groupBy("task").applyInArrow(run, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+def _text_key() -> Column:
+    return F.unhex(F.md5(F.encode(F.coalesce("text", F.lit("")), "UTF-8")))
+
+
+def near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY) -> DataFrame:
     """Group documents (doc_id, text) that are linked by near-equal shingle sets.
 
     Two documents are linked if their sets' intersection is at least `percent` of
-    their union. Returns each row's doc_id, `n_shingles`, `component_id` (the
-    smallest doc_id reachable over links) and `kept` (true where both are equal).
+    their union. Returns each row's doc_id, `text_key` (a digest of its text),
+    `n_shingles`, `component_id` (the smallest doc_id reachable over links) and
+    `kept` (true where it is the row's own).
     Null, empty and word-free texts have no shingles and stay alone. Rows that
     repeat a doc_id with other text are documents of their own.
     """
     none = F.lit(-(1 << 63)).cast("long")  # stands for a null id
-    keyed = docs.select(F.coalesce("doc_id", none).alias("doc_id"), "text", F.unhex(F.md5(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))).alias("key"))
+    keyed = docs.select(F.coalesce("doc_id", none).alias("doc_id"), "text", _text_key().alias("key"))
     sketches = materialize(sketch(keyed))
     worded = sketches.where("n_shingles > 0")
     distinct = worded.groupBy("key").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("doc_id"))
@@ -199,12 +206,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = connected_components(links).withColumnRenamed("node", "key")
     grouped = worded.select("doc_id", "key", "n_shingles").join(classes, "key", "left").withColumn("class", F.coalesce("component", "key"))
     smallest = grouped.groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    alone = sketches.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    linked = grouped.join(smallest, "class").select("doc_id", "n_shingles", "component_id")
+    alone = sketches.where("n_shingles = 0").select("doc_id", "key", "n_shingles", F.col("doc_id").alias("component_id"))
+    linked = grouped.join(smallest, "class").select("doc_id", "key", "n_shingles", "component_id")
     both = linked.unionByName(alone).withColumn("kept", F.col("doc_id") == F.col("component_id"))
-    return both.withColumns({c: F.nullif(F.col(c), none) for c in ("doc_id", "component_id")})
+    both = both.withColumns({c: F.nullif(F.col(c), none) for c in ("doc_id", "component_id")})
+    return both.withColumnRenamed("key", "text_key")
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY) -> DataFrame:
+    """One document of each group of near-duplicates: the one with the smallest id; columns as before."""
+    kept = near_duplicates(docs, percent).where("kept").select(F.coalesce("doc_id", F.lit(-1)).alias("__id"), F.col("text_key").alias("__key")).distinct()
+    keyed = docs.select("*", F.coalesce("doc_id", F.lit(-1)).alias("__id"), _text_key().alias("__key"))
+    return keyed.join(kept, ["__id", "__key"]).dropDuplicates(["__id", "__key"]).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents whose five-word shingle sets are at least 85 % alike."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), percent=85)
+    found = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tsforge.session import materialize
+
 #: A line in more documents of one host than this is furniture, not content.
 MAX_DOCUMENTS = 100
 #: A line whose documents are all about equally long belongs to copies of one
@@ -99,7 +101,8 @@ def judge_quality(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFr
     Null and empty texts have no words and fail the base rule. A null source is a
     host of its own. Repeated rows count as one document and get the same verdict.
     """
-    measured = text_measures(docs).join(frequent_lines(docs, max_documents), ["doc_id", "text_key"], "left")
+    # Stored, since a filter on the verdict would else be pushed below the array steps and repeat them.
+    measured = materialize(text_measures(docs)).join(frequent_lines(docs, max_documents), ["doc_id", "text_key"], "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     depleted = F.coalesce(F.col("removed_chars") > MAX_REMOVED_SHARE * F.col("word_chars"), F.lit(False))
     return measured.withColumns({"base_failed": failed, "kept": ~failed & ~depleted})

@@ -219,3 +219,21 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages of 200 bytes that occur elsewhere are removed."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """`docs` with repeated passages cut out of `text`; all rows and columns stay, `n_chars` follows.
+
+    Bytes of a character that a cut has split are dropped with it.
+    """
+    cut, names = remove_repeats(docs), docs.columns
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = names.index("text")
+        for batch in batches:
+            texts = [t.decode("utf-8", "ignore") for t in batch.column("kept_text").to_pylist()]
+            columns = batch.columns[: len(names)]
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return cut.mapInArrow(decode, docs.schema).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)

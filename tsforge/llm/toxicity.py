@@ -160,3 +160,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     model = fit_severity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return score_severity(docs, model).select("doc_id", "severity", "toxic", (~F.col("toxic")).alias("kept"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of `docs` that a model fitted on `labels` does not find toxic; columns as before."""
+    scored = score_severity(docs, fit_severity(docs, labels))
+    return scored.where("not toxic").select(docs.columns)
