@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tsforge.llm.text import prefix_hashes, slices, substring_hash
+from tsforge.llm.text import mix, prefix_hashes, slices, substring_hash
 from tsforge.session import materialize
 
 #: Bytes of a passage that must occur twice.
@@ -60,19 +60,40 @@ def parse_phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     return text, first - offsets[text], last - offsets[text], substring_hash(prefix, trigger, trigger + PHRASE), substring_hash(prefix, first, last + PASSAGE)
 
 
+def _join_runs(text: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join passage ranges of a text that touch or overlap once covered; all sorted."""
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (first[1:] > last[:-1] + PASSAGE)
+    at = np.flatnonzero(new)
+    return text[at], first[at], last[np.append(at[1:], len(text)) - 1] if len(at) else last
+
+
 def phrase_table(docs: DataFrame) -> DataFrame:
-    """All phrase occurrences of `docs` (doc_id, text_key, text)."""
+    """The phrase occurrences of `docs` (doc_id, text_key, text).
+
+    Occurrences that agree in context are pre-aggregated within each run of texts: one
+    stands for all and has their number as `times`; the others are settled at once, and
+    come as joined ranges with times 0 and a phrase number of their own.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in slices(batch.column(2)):
                 text, first, last, phrase, context = parse_phrases(data, offsets)
+                _, one, times = np.unique(context, return_index=True, return_counts=True)
+                others = np.ones(len(text), bool)
+                others[one] = False
+                joined = _join_runs(text[others], first[others], last[others])
+                own = mix(context[others][: len(joined[0])] + joined[1].astype(np.uint64))
+                text, first, last = (np.concatenate([x[one], y]) for x, y in zip((text, first, last), joined, strict=True))
+                phrase, context = np.concatenate([phrase[one], own]), np.concatenate([context[one], own])
+                times = np.concatenate([times, np.zeros(len(own), np.int64)])
                 rows = pa.array(row + text)
-                numbers = [pa.array(first.astype(np.int32)), pa.array((last - first).astype(np.int16)), pa.array(phrase.view(np.int64)), pa.array(context.view(np.int64))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *numbers], ["doc_id", "text_key", "first", "more", "phrase", "context"])
+                numbers = [pa.array(first.astype(np.int32)), pa.array((last - first).astype(np.int32)), pa.array(phrase.view(np.int64)), pa.array(context.view(np.int64)), pa.array(times.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *numbers], ["doc_id", "text_key", "first", "more", "phrase", "context", "times"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text_key", "text").mapInArrow(run, f"doc_id {kind}, text_key long, first int, more short, phrase long, context long")
+    return docs.select("doc_id", "text_key", "text").mapInArrow(run, f"doc_id {kind}, text_key long, first int, more int, phrase long, context long, times int")
 
 
 def _open_passages(texts: DataFrame, single: bool) -> DataFrame:
@@ -156,10 +177,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     counted = phrase_table(docs).withColumns({
         "n": F.count("*").over(alike),
         "mixed": F.min("context").over(alike) != F.max("context").over(alike),
-        "settled": F.count("*").over(same) > 1,
+        "settled": (F.sum("times").over(same) > 1) | (F.col("times") == 0),
         "copy": F.row_number().over(same.orderBy("doc_id", "text_key", "first")),
     })
-    found = materialize(counted.where("n > 1 and (mixed or settled)").drop("context"))
+    found = materialize(counted.where("mixed or settled").drop("context", "times"))
 
     open_ = found.where("mixed and copy = 1").withColumn("single", F.col("n") > GROUP_CONTEXTS)
     by_text = open_.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("phrase", "first", "more", "settled", "single")).alias("phrases"))
