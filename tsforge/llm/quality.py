@@ -86,6 +86,7 @@ def frequent_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataF
     rows = rows.select("doc_id", "text_key", "host", "doc_chars", F.explode_outer("lines").alias("line"))
     rows = rows.select("doc_id", "text_key", "host", "doc_chars", line_hash(F.col("line")).alias("line"), _visible(F.col("line")).alias("chars"))
     held = rows.where("chars > 0").groupBy("host", "line", "doc_id", "text_key").agg(F.sum("chars").alias("chars"), F.max("doc_chars").alias("doc_chars"))
+    held = materialize(held)
     frequent = (
         held.groupBy("host", "line")
         .agg(F.count("*").alias("documents"), (F.stddev_pop("doc_chars") / F.avg("doc_chars")).alias("spread"))
