@@ -75,9 +75,11 @@ EPS = 1e-10
 
 _FEATURE_SCHEMA = T.StructType([T.StructField(f, T.DoubleType()) for f in FEATURE_NAMES])
 
-# Up to this length the autocorrelation is summed directly (exact zeros stay
-# zero, so sign tests are exact); longer series use the FFT.
+# Up to this length the autocorrelation is summed directly, which is faster there.
 DIRECT_ACF_MAX = 4096
+# An autocorrelation of at most this share of the one at lag 0 is zero: rounding,
+# which differs between the sums and the FFT, must not give it a sign.
+ZERO_ACF = 1e-11
 
 
 def _rowwise_pearson(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -124,6 +126,7 @@ def features_matrix(x: np.ndarray) -> np.ndarray:
         spec = np.fft.rfft(c, 2 * n, axis=1)
         a = np.fft.irfft(spec * np.conj(spec), 2 * n, axis=1)[:, :n]
     a0 = a[:, :1]
+    a = np.where(np.abs(a) <= ZERO_ACF * a0, 0.0, a)
     r = np.where(a0 != 0, a / np.where(a0 != 0, a0, 1.0), a)
     out[:, col["first_1e_crossing"]] = _first_true(r < 1.0 / np.e, n)
     sr = np.sign(r)

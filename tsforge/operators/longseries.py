@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tsforge.functions.features import EPS, FEATURE_NAMES
+from tsforge.functions.features import EPS, FEATURE_NAMES, ZERO_ACF
 from tsforge.operators import fft
 from tsforge.operators.sequence import BLOCK_ROWS, POS, block_window, drop_halo, with_halo
 
@@ -165,7 +165,8 @@ def long_series_features(positioned: DataFrame, keys: list[str], value: str, blo
     acf = fft.autocorrelation(vals, keys).join(good.select(*keys, "n"), keys)
     a0 = acf.where(F.col("idx") == 0).select(*keys, F.col("acf").alias("_a0"))
     r = acf.join(a0, keys).withColumn(
-        "r", F.when(F.col("_a0") != 0, F.col("acf") / F.col("_a0")).otherwise(F.col("acf"))
+        "r", F.when(F.abs("acf") <= ZERO_ACF * F.col("_a0"), 0.0)
+        .when(F.col("_a0") != 0, F.col("acf") / F.col("_a0")).otherwise(F.col("acf"))
     )
     # A constant series has a = 0 exactly; the FFT leaves rounding noise, so its r is taken as 0.
     r = r.join(good.select(*keys, "_mn", "_mx"), keys).withColumn(

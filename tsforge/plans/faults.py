@@ -33,16 +33,18 @@ def _plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _session_spans(samples: DataFrame) -> DataFrame:
-    return samples.groupBy("session_id").agg(F.max("sample_idx").alias("_last_idx"))
+    return samples.groupBy("session_id").agg(
+        F.min("sample_idx").alias("_first_idx"), F.max("sample_idx").alias("_last_idx")
+    )
 
 
 def check_plan(plan: DataFrame, samples: DataFrame) -> DataFrame:
     """Status of every plan entry: ok, or the first reason it cannot be used."""
     spans = _session_spans(samples)
     staged = plan.join(spans, "session_id", "left")
-    # Ranges running past a session's end are clipped to it, so binning stays small.
+    # Ranges are clipped to the session, so binning stays small.
     clipped = staged.select(
-        "fault_id", "session_id", F.col("start_idx").alias("_s"),
+        "fault_id", "session_id", F.greatest("start_idx", "_first_idx").alias("_s"),
         F.least(F.col("end_idx"), F.col("_last_idx") + 1).alias("_e"),
     ).where(F.col("_e") > F.col("_s"))
     hits = rows_in_ranges(
@@ -112,10 +114,10 @@ def inject(samples: DataFrame, plan: DataFrame, scale: float = 1.0, seed: int =
     spans = _session_spans(samples)
     valid = valid.join(spans, "session_id").select(
         "session_id", "fault_id", "kind_norm", "start_idx",
-        F.least(F.col("end_idx"), F.col("_last_idx") + 1).alias("_end"),
-    ).where(F.col("_end") > F.col("start_idx"))
+        F.greatest("start_idx", "_first_idx").alias("_start"), F.least(F.col("end_idx"), F.col("_last_idx") + 1).alias("_end"),
+    ).where(F.col("_end") > F.col("_start"))
     covered = rows_in_ranges(
-        samples.select("session_id", "sample_idx"), valid, ["session_id"], "sample_idx", "start_idx", "_end"
+        samples.select("session_id", "sample_idx"), valid, ["session_id"], "sample_idx", "_start", "_end"
     )
     applied = covered.groupBy("session_id", "sample_idx").agg(
         F.min_by("kind_norm", F.struct("start_idx", "fault_id")).alias("kind")

@@ -20,7 +20,7 @@ from tsforge.operators.windows import DEFAULT_LAGS, DEFAULT_WINDOWS, lag_rolling
 from tsforge.plans.signal import _lag_rolling_sql
 from tsforge.session import materialize
 from tsforge.sources.sensor import CHANNELS, LOADS, clean_readings, write_readings_table
-from tsforge.sources.tables import output_path, read_table, read_written
+from tsforge.sources.tables import new_version, output_path, read_table, read_written, utc_day
 
 KEYS = ["transformer_id"]
 ORDER = "reading_time"
@@ -45,11 +45,11 @@ def sensor_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per transformer and hour (the latest received version wins),
     written as a table partitioned by month of reading_time.
 
-    A rerun rewrites the months present in the input, so late and revised
-    rows replace stored versions and a rerun over the same input changes
-    nothing. The written table is read back and returned.
+    Every run writes a new version of the whole table, so revised rows replace
+    earlier ones and readings that left the input are gone. The written table
+    is read back and returned.
     """
-    path = output_path(spark, "sensor_readings_current", folder)
+    path = new_version(output_path(spark, "sensor_readings_current", folder))
     write_readings_table(clean_sensor(spark, folder), path)
     return read_written(spark, path, READING_SCHEMA).select(*READING_COLUMNS)
 
@@ -202,7 +202,7 @@ SELECT transformer_id, reading_time, inputs, target FROM (
 
 def sensor_daily_features(spark: SparkSession, folder: str) -> DataFrame:
     """The 22 features of each transformer's oil temperature per UTC calendar day."""
-    daily = clean_sensor(spark, folder).withColumn("day", F.to_date(ORDER))
+    daily = clean_sensor(spark, folder).withColumn("day", utc_day(ORDER))
     arrays = series_arrays(daily, [*KEYS, "day"], ORDER, "ot")
     feats = with_series_features(arrays, "points", keep=["transformer_id", "day", "_rows"])
     return feats.select("transformer_id", "day", F.col("_rows").alias("n_readings"), *FEATURE_NAMES)

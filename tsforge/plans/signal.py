@@ -23,7 +23,7 @@ from tsforge.operators.windows import (
 )
 from tsforge.session import materialize
 from tsforge.sources.signal import SAMPLE_COLUMNS, clean_samples, write_samples_table
-from tsforge.sources.tables import output_path, read_table, read_written
+from tsforge.sources.tables import new_version, output_path, read_table, read_written
 
 KEYS = ["session_id"]
 WINDOW = 50
@@ -52,11 +52,10 @@ def signal_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean raw samples into the sample table: one row per session and sample,
     earliest delivery kept, partitioned by UTC day of ts.
 
-    The table is written with dynamic partition overwrite, so a rerun or a
-    restart rewrites the same days and never duplicates a sample. The written
-    table is read back and returned.
+    Every run writes a new version of the whole table, so samples that left the
+    input are gone and none is doubled. The written table is read back and returned.
     """
-    path = output_path(spark, "signal_samples_clean", folder)
+    path = new_version(output_path(spark, "signal_samples_clean", folder))
     write_samples_table(clean_signal(spark, folder), path)
     return read_written(spark, path, SAMPLE_SCHEMA).select(*SAMPLE_COLUMNS)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -31,10 +32,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tsfor
     builder = builder.config("spark.driver.memory", os.environ.get("TSFORGE_DRIVER_MEMORY", "16g"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     ensure_checkpoint_dir(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the workers, for clusters where it is not installed."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tsforge-package-")
+    archive = shutil.make_archive(os.path.join(folder, "tsforge"), "zip", os.path.dirname(root), os.path.basename(root))
+    spark.sparkContext.addPyFile(archive)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a scratch one only if none is configured."""
     current = checkpoint_dir(spark, required=False)

@@ -4,7 +4,7 @@ A document body is the JSON of one experiment run, with up to three members:
 `classification` (an array of per-dataset objects), `forecasting` and
 `anomaly_detection`. Bodies are parsed once with a fixed schema; a bare `NaN`
 token is a valid number. A body that is not valid JSON (for example cut off
-mid-write) is recognised by the parser's corrupt-record column and skipped.
+mid-write) is skipped; a field of an unexpected type is null and costs no other.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ ARR_S = T.ArrayType(T.StringType())
 IMPORTANCE_FIELDS = [
     T.StructField("feat_names", ARR_S),
     T.StructField("shap_importance", ARR_D),
-    T.StructField("n_pruned", T.LongType()),
+    T.StructField("n_pruned", D),
 ]
 
 CLASSIFICATION_ENTRY = T.StructType(
@@ -46,14 +46,11 @@ ANOMALY_ENTRY = T.StructType(
     + [T.StructField(c, ARR_D) for c in ("y_wins", "scores_raw", "scores_c22", "scores_shap", "bvp", "labels")]
 )
 
-CORRUPT = "_corrupt"
-
 BODY_SCHEMA = T.StructType(
     [
         T.StructField("classification", T.ArrayType(CLASSIFICATION_ENTRY)),
         T.StructField("forecasting", FORECASTING_ENTRY),
         T.StructField("anomaly_detection", ANOMALY_ENTRY),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
@@ -63,17 +60,21 @@ FORECASTING_METRICS = [(m, k) for m in ("raw", "lr", "emb", "shap") for k in ("m
 ANOMALY_METRICS = [(m, k) for m in ("raw", "c22", "shap") for k in ("f1", "auc")]
 
 
+def is_json_object(body: F.Column) -> F.Column:
+    """Whether a text is one JSON object and nothing else; bare NaN and Infinity count as numbers.
+
+    The text is tested inside brackets, since the parser ignores what follows a value.
+    """
+    plain = F.regexp_replace(body, r"([:\[,]\s*)(NaN|-?Infinity)(?=\s*[,\]}])", "$1null")
+    listed = F.try_parse_json(F.concat(F.lit("["), plain, F.lit("]")))
+    first = F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant"))
+    return F.coalesce(F.startswith(first, F.lit("OBJECT")) & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False))
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add `doc`, the parsed body, and `valid`. Parsing is a projection: no shuffle."""
-    parsed = docs.withColumn(
-        "doc",
-        F.from_json(
-            F.col("body"),
-            BODY_SCHEMA,
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"},
-        ),
-    )
-    return parsed.withColumn("valid", F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull())
+    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    return docs.withColumn("doc", parsed).withColumn("valid", is_json_object(F.col("body")))
 
 
 def invalid_documents(docs: DataFrame) -> DataFrame:
@@ -167,7 +168,7 @@ def importance_entries(parsed: DataFrame) -> DataFrame:
                 "pos",
                 F.col("e.feat_names").alias("names"),
                 F.col("e.shap_importance").alias("imp"),
-                F.col("e.n_pruned").alias("n_pruned"),
+                F.col("e.n_pruned").cast("long").alias("n_pruned"),
             )
         )
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tsforge.sources.signal import nan_to_null
+from tsforge.sources.tables import utc_day, write_partitioned
 
 CHANNELS = ["hufl", "hull", "mufl", "mull", "lufl", "lull", "ot"]
 LOADS = CHANNELS[:-1]
@@ -30,16 +31,6 @@ def clean_readings(raw: DataFrame) -> DataFrame:
 
 
 def write_readings_table(clean: DataFrame, path: str) -> None:
-    """Write current readings partitioned by month of reading_time.
-
-    A rerun rewrites the months it touches, so late and revised rows replace
-    the stored versions and a rerun over the same input changes nothing.
-    """
-    (
-        clean.withColumn("month", F.date_format("reading_time", "yyyy-MM"))
-        .repartition("month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    """Write current readings to the folder `path`, partitioned by UTC month of reading_time."""
+    month = F.date_format(utc_day("reading_time"), "yyyy-MM")
+    write_partitioned(clean.withColumn("month", month), path, ["month"])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tsforge.sources.tables import utc_day, write_partitioned
+
 SAMPLE_COLUMNS = ["session_id", "sample_idx", "ts", "bvp", "label", "received_at"]
 
 
@@ -40,16 +42,5 @@ def clean_samples(raw: DataFrame) -> DataFrame:
 
 
 def write_samples_table(clean: DataFrame, path: str) -> None:
-    """Write the clean samples partitioned by UTC day of `ts`.
-
-    Dynamic partition overwrite replaces only the days present in `clean`, so a
-    rerun or a restart over the same input leaves no duplicate rows.
-    """
-    (
-        clean.withColumn("day", F.to_date("ts"))
-        .repartition("day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    """Write the clean samples to the folder `path`, partitioned by UTC day of `ts`."""
+    write_partitioned(clean.withColumn("day", utc_day("ts")), path, ["day"])

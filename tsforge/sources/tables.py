@@ -4,8 +4,10 @@ that jobs keep between runs."""
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tsforge.session import checkpoint_dir
@@ -30,14 +32,31 @@ def output_path(spark: SparkSession, name: str, source: str) -> str:
     return f"{base.rstrip('/')}/{name}/{tag}"
 
 
+def new_version(path: str) -> str:
+    """A new folder beside earlier versions of the table at `path`.
+
+    A job that rebuilds its whole table writes each run to a version of its own, so
+    keys that have left the input leave the result, and readers of an earlier
+    version are not disturbed.
+    """
+    return f"{path}/version-{uuid.uuid4().hex[:12]}"
+
+
+def utc_day(column: str) -> F.Column:
+    """Calendar day in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(F.col(column)) / 86400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write `df` partitioned by `partition_by`, replacing only the partitions it holds.
 
     Dynamic partition overwrite makes the write idempotent: a rerun or a
     restart after a failure rewrites the same partitions and adds no copies.
+    A partition that is too large for one task is written by several.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

@@ -49,13 +49,14 @@ def _bucket(col: str = "session_id") -> F.Column:
 def update_segments(batch: DataFrame, labels_path: str, segments_path: str) -> None:
     spark = batch.sparkSession
     fresh = clean_samples(batch).select(*KEY, "label", "received_at").withColumn("sb", _bucket())
+    # All sessions of the batch: after a restart its labels may be stored already, its segments not.
+    touched = fresh.select("session_id").distinct()
     if _table_exists(spark, labels_path):
         buckets = fresh.select("sb").distinct()
         stored = spark.read.schema(LABEL_SCHEMA).parquet(labels_path).join(buckets, "sb", "left_semi")
         fresh = fresh.join(stored.select(*KEY), KEY, "left_anti")
     fresh = fresh.checkpoint(eager=True)
     fresh.write.mode("append").partitionBy("sb").parquet(labels_path)
-    touched = fresh.select("session_id").distinct()
     labels = spark.read.schema(LABEL_SCHEMA).parquet(labels_path).join(touched, "session_id", "left_semi")
     recomputed = label_segments(labels, ["session_id"], "sample_idx", "label").select(*SEGMENT_SCHEMA.fieldNames())
     if _table_exists(spark, segments_path):
