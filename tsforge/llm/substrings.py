@@ -29,8 +29,9 @@ PASSAGE = 200
 REACH = 137
 PHRASE = PASSAGE - REACH + 1
 TRIGGER = 24
-#: A phrase with more contexts is compared by single passages, which spread over all tasks.
-GROUP_CONTEXTS = 2000
+#: A phrase's contexts are compared in one task up to this number, which takes some 50 MB;
+#: those of a more frequent phrase by single passages, which spread over all tasks.
+GROUP_CONTEXTS = 50_000
 
 
 def parse_phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
