@@ -10,7 +10,7 @@ from tsforge.functions.features import FEATURE_NAMES, features_matrix
 from tsforge.operators import mlp
 from tsforge.plans import faults, sensor
 from tsforge.sources import results
-from tsforge.streaming import segments
+from tsforge.streaming import segments, windows
 
 UTC = dt.timezone.utc
 
@@ -99,3 +99,14 @@ def test_segments_survive_a_stop_between_the_two_writes(spark, tmp_path):
     segments.update_segments(batch, labels, f"{tmp_path}/segments")
     found = spark.read.parquet(f"{tmp_path}/segments").collect()
     assert [(r.start_idx, r.n_samples) for r in found] == [(3, 3)]
+
+
+def test_gaps_left_at_the_end_of_the_input_close_up(spark, tmp_path):
+    at = dt.datetime(2025, 1, 5, tzinfo=UTC)
+    rows = [(1, i, at, 0.5, 0, at) for i in range(100) if i != 7] + [(2, i, at, 0.5, 1, at) for i in range(5, 66)]
+    batch = spark.createDataFrame(rows, "session_id long, sample_idx long, ts timestamp, bvp double, label int, received_at timestamp")
+    windows.emit_windows(batch, f"{tmp_path}/samples", f"{tmp_path}/state", f"{tmp_path}/windows")
+    windows.close_windows(spark, str(tmp_path))
+    windows.close_windows(spark, str(tmp_path))  # a repeated call adds nothing
+    found = spark.read.parquet(f"{tmp_path}/windows").collect()
+    assert sorted((r.session_id, r.window_start) for r in found) == [(1, 0), (1, 11), (1, 21), (1, 31), (1, 41), (2, 5), (2, 15)]
