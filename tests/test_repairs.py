@@ -10,6 +10,7 @@ from tsforge.functions.features import FEATURE_NAMES, features_matrix
 from tsforge.operators import mlp
 from tsforge.plans import faults, sensor
 from tsforge.sources import results
+from tsforge.sources.sensor import clean_readings, read_readings_csv
 from tsforge.streaming import segments, windows
 
 UTC = dt.timezone.utc
@@ -110,3 +111,10 @@ def test_gaps_left_at_the_end_of_the_input_close_up(spark, tmp_path):
     windows.close_windows(spark, str(tmp_path))  # a repeated call adds nothing
     found = spark.read.parquet(f"{tmp_path}/windows").collect()
     assert sorted((r.session_id, r.window_start) for r in found) == [(1, 0), (1, 11), (1, 21), (1, 31), (1, 41), (2, 5), (2, 15)]
+
+
+def test_readings_from_csv(spark, tmp_path):
+    lines = ["date,OT,HUFL,HULL,MUFL,MULL,LUFL,LULL", "2016-07-01 00:00:00,30.5,1,2,3,4,5,6", "2016-07-01 01:00:00,broken,1,2,3,4,5,", "no date,1,1,1,1,1,1,1"]
+    (tmp_path / "readings.csv").write_text("\n".join(lines))
+    found = clean_readings(read_readings_csv(spark, str(tmp_path), 9)).orderBy("reading_time").collect()
+    assert [(r.transformer_id, r.reading_time.hour, r.ot, r.hufl, r.lull) for r in found] == [(9, 0, 30.5, 1.0, 6.0), (9, 1, None, 1.0, None)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsforge.sources.signal import nan_to_null
@@ -12,6 +12,22 @@ CHANNELS = ["hufl", "hull", "mufl", "mull", "lufl", "lull", "ot"]
 LOADS = CHANNELS[:-1]
 
 
+def read_readings_csv(spark: SparkSession, path: str, transformer_id: int) -> DataFrame:
+    """Raw readings of one transformer from CSV files with a header: `date` and the channels, in any order and case.
+
+    Dates are read in the session's time zone. Values that are no number become
+    NULL, rows without a readable date are left out, and the time at which a file
+    was last changed counts as `received_at`, so a corrected file wins.
+    """
+    rows = spark.read.option("header", True).csv(path)
+    return rows.select(
+        F.lit(transformer_id).cast("long").alias("transformer_id"),
+        F.col("date").try_cast("timestamp").alias("reading_time"),
+        *[F.col(c).try_cast("double").alias(c) for c in CHANNELS],
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    ).where(F.col("reading_time").isNotNull())
+
+
 def clean_readings(raw: DataFrame) -> DataFrame:
     """Keep, per (transformer_id, reading_time), the row with the latest received_at.
 
