@@ -16,6 +16,9 @@ from tsforge.llm.substrings import drop_repeats
 from tsforge.llm.toxicity import drop_toxic
 from tsforge.session import materialize
 
+#: Documents that share at least this percentage of their shingles count as copies in a training corpus.
+COPY_SIMILARITY = 80
+
 
 def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break the quality rules, and lines that recur across a source."""
@@ -29,7 +32,7 @@ def toxicity_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, COPY_SIMILARITY)
 
 
 def repeated_passage_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

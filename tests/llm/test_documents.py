@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tsforge.llm import bpe, neardup, ngram_lm, packing, quality, substrings, toxicity
 from tsforge.session import scratch_path
 
@@ -105,6 +106,23 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert neardup.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_corpus_keeps_one_of_copies_that_are_four_fifths_alike(spark):
+    words = [f"word{i}" for i in range(98)]
+    changed = [*words[:50], "other", *words[51:94], *(f"new{i}" for i in range(4))]
+    texts = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(reversed(words)))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    a, b = ({tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for _, t in texts[:2])
+    assert 0.80 <= len(a & b) / len(a | b) < 0.85
+    assert sorted(r.doc_id for r in corpus_pipeline.near_duplicate_stage(spark, docs, "").collect()) == [1, 3]
+    assert neardup.drop_near_duplicates(docs).count() == 3
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_bands_find_nearly_all_pairs_of_the_least_similarity(percent):
+    width = neardup.band_registers(percent)
+    assert (1 - (percent / 100) ** width) ** (neardup.REGISTERS // width) <= 2e-5
+
+
 @pytest.mark.parametrize("single_passages_from", [2000, 2])
 def test_repeated_passages_equal_brute_force(docs, rows, monkeypatch, single_passages_from):
     monkeypatch.setattr(substrings, "GROUP_CONTEXTS", single_passages_from)

@@ -24,19 +24,31 @@ from tsforge.session import materialize
 SHINGLE_WORDS = 5
 #: Least share of common shingles of linked documents, in percent.
 MIN_SIMILARITY = 85
-#: 32 bands of 7: a pair of similarity 0.85 is missed with a chance of 4 in a million.
-BANDS, BAND_REGISTERS = 32, 7
+REGISTERS = 224
+#: Greatest chance that a pair of the least similarity shares no band.
+MAX_MISSED = 2e-5
 MANTISSA_BITS = 10
-#: Six standard deviations of the estimate at similarity 0.85.
-ESTIMATE_MARGIN = 0.145
 #: Documents of a candidate group that one task compares with as many others.
 BLOCK = 512
 
-_REGISTERS = BANDS * BAND_REGISTERS
-_SEEDS = mix(np.arange(1, _REGISTERS + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)) | np.uint64(1)
+_SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)) | np.uint64(1)
 _ORDER = [np.uint64(pow(0xE7037ED1A0B428DB, k, 1 << 64)) for k in range(SHINGLE_WORDS)]
 
 
+def band_registers(percent: int) -> int:
+    """Registers per band: as many as still find nearly all pairs of this similarity.
+
+    At 85 % these are 32 bands of 7, which miss 4 pairs in a million; at 80 %, 37 of 6, which miss 13.
+    """
+    fits = (n for n in range(REGISTERS, 1, -1) if (1 - (percent / 100) ** n) ** (REGISTERS // n) <= MAX_MISSED)
+    return next(fits, 1)
+
+
+def estimate_margin(percent: int) -> float:
+    """Six standard deviations of the estimate at this similarity."""
+    return 6 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
+
+
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, A-Z lower-cased.
 
@@ -60,7 +72,7 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 def registers(shingles: np.ndarray) -> np.ndarray:
     """Leading zeros and mantissa bits of the smallest hash under each function."""
-    least = np.full(_REGISTERS, np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(REGISTERS, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), 1024):
         np.minimum(least, (_SEEDS[:, None] * shingles[at : at + 1024]).min(axis=1), out=least)
     fraction, exponent = np.frexp(np.maximum(least, 1).astype(np.float64))
@@ -68,10 +80,11 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return (np.clip(64 - exponent, 0, 63).astype(np.uint16) << np.uint16(MANTISSA_BITS)) | mantissa
 
 
-def band_keys(codes: np.ndarray) -> np.ndarray:
-    rows = codes.reshape(BANDS, BAND_REGISTERS).astype(np.uint64)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for k in range(BAND_REGISTERS):
+def band_keys(codes: np.ndarray, width: int) -> np.ndarray:
+    bands = REGISTERS // width
+    rows = codes[: bands * width].reshape(bands, width).astype(np.uint64)
+    keys = np.arange(bands, dtype=np.uint64)
+    for k in range(width):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, k] + np.uint64(1))
     return keys.view(np.int64)
 
@@ -83,12 +96,13 @@ def estimate(codes: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray
     return (agree - chance) / (1 - chance)
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, percent: int) -> DataFrame:
     """One row per row of `docs` (doc_id, key, text): key, shingle count and band keys."""
+    width = band_registers(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), band_keys(registers(s)) if len(s) else None) for s in shingle_sets(batch.column(2))]
+            sets = [(len(s), band_keys(registers(s), width) if len(s) else None) for s in shingle_sets(batch.column(2))]
             counts, bands = pa.array([n for n, _ in sets], pa.int64()), pa.array([b for _, b in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], counts, bands], ["doc_id", "key", "n_shingles", "bands"])
 
@@ -130,7 +144,7 @@ def confirm_links(percent: int, keys: list[bytes], side: np.ndarray, sets: list[
         at = np.flatnonzero(open_)
         if two and side[i]:
             continue
-        at = at[estimate(codes[i], codes[at], sizes[i], sizes[at]) >= percent / 100 - ESTIMATE_MARGIN] if len(at) else at
+        at = at[estimate(codes[i], codes[at], sizes[i], sizes[at]) >= percent / 100 - estimate_margin(percent)] if len(at) else at
         if not len(at):
             continue
         mine = local[ends[i] - sizes[i] : ends[i]]
@@ -178,7 +192,7 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY) -> DataFrame
     """
     none = F.lit(-(1 << 63)).cast("long")  # stands for a null id
     keyed = docs.select(F.coalesce("doc_id", none).alias("doc_id"), "text", _text_key().alias("key"))
-    sketches = materialize(sketch(keyed))
+    sketches = materialize(sketch(keyed, percent))
     worded = sketches.where("n_shingles > 0")
     distinct = worded.groupBy("key").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("doc_id"))
 
