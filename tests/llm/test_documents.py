@@ -166,6 +166,18 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert cleaned == {i: body(i, 60 + i) for i in range(2, 12)}
 
 
+def test_pages_of_one_length_lose_their_menu_and_copies_keep_their_text(spark):
+    line = lambda i, j: " ".join("".join(chr(97 + int(d)) for d in f"{i:03}{j:03}{k:03}") for k in range(40))
+    menu = "\n".join(line(900, j) for j in range(4))
+    pages = [(i, "pages", f"{menu}\n{line(i, 0)}\n{line(i, 1)}") for i in range(12)]
+    edited = [(100 + i, "copies", line(800, 0) + "\n" + line(800, 1).replace(line(800, 1).split()[3 * i], f"edit{chr(97 + i)}")) for i in range(12)]
+    equal = [(200 + i, "equal", f"{line(700, 0)}\n{line(700, 1)}") for i in range(12)]
+    docs = spark.createDataFrame([*pages, *edited, *equal], "doc_id long, source string, text string").withColumn("n_chars", F.lit(0))
+    assert quality.judge_quality(docs, max_documents=5).where("base_failed").count() == 0
+    cleaned = {r.doc_id: r.text for r in quality.clean_documents(docs, max_documents=5).collect()}
+    assert cleaned == {i: text for i, _, text in [*edited, *equal]}
+
+
 def test_toxic_documents_are_found_among_held_out_ones(spark):
     rng = random.Random(2)
     bad = ["stupid", "idiots", "wretched"]  # made-up abuse

@@ -1,8 +1,12 @@
 """Quality rules for documents, with lines that recur across a host's documents.
 
-All of it is DataFrame expressions. Lines are normalised and hashed, the distinct
+All of it is DataFrame expressions. Lines are normalised and hashed, the different
 documents of each line and host are counted, lines above the limit are removed,
 and a document that loses most of its text with them is rejected.
+
+Copies of one document count once, or their own text would pass for furniture.
+They are told by what a document holds besides its common lines: min-hashes of its
+three-word windows, in bands, lead each copy to the same document.
 """
 
 from __future__ import annotations
@@ -14,9 +18,11 @@ from tsforge.session import materialize
 
 #: A line in more documents of one host than this is furniture, not content.
 MAX_DOCUMENTS = 100
-#: A line whose documents are all about equally long belongs to copies of one
-#: document, which near-duplicate removal handles; this is the least relative deviation.
-MIN_LENGTH_SPREAD = 0.25
+#: Documents that differ in at most one part of this many are at least 80 % alike,
+#: so they are compared by their whole text.
+COPY_PARTS = 9
+#: 10 bands of 3 min-hashes: copies of similarity 0.85 share none with a chance of 7 in 100,000.
+BANDS, BAND_HASHES = 10, 3
 #: A document is rejected if frequent lines hold more than this share of its characters.
 MAX_REMOVED_SHARE = 0.5
 MIN_WORDS = 50
@@ -41,6 +47,10 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def _host() -> Column:
+    return F.coalesce("source", F.lit(""))
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """Word, symbol, line and repetition counts of each row of `docs` (doc_id, text)."""
     text = F.coalesce("text", F.lit(""))
@@ -77,23 +87,40 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("places")
 
 
+def _copy_families(docs: DataFrame, common: DataFrame) -> DataFrame:
+    """The family (a text key) of each host's texts that resemble others in all but their `common` lines."""
+    page = ["host", "text_key"]
+    marked = common.groupBy(page).agg(F.collect_set("line").alias("common"), F.sum("chars").alias("chars"), F.first("doc_chars").alias("doc_chars"))
+    texts = docs.select(_host().alias("host"), _text_key(F.col("text")).alias("text_key"), "text").join(marked, page)
+    whole = COPY_PARTS * (F.col("doc_chars") - F.col("chars")) <= F.col("doc_chars")
+    own = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common", line_hash(x))), "\n")
+    words = F.split(F.btrim(F.when(whole, F.col("text")).otherwise(own), F.lit(_BLANKS)), r"[\x20\x09-\x0D]+")
+    texts = texts.select(*page, words.alias("words"))
+    window = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(3)])
+    windows = texts.select(*page, F.explode(F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0))), window)).alias("window"))
+    least = windows.groupBy(page).agg(*[F.min(F.xxhash64("window", F.lit(k))).alias(f"h{k}") for k in range(BANDS * BAND_HASHES)])
+    bands = F.array(*[F.xxhash64(F.lit(b), *[f"h{b * BAND_HASHES + k}" for k in range(BAND_HASHES)]) for b in range(BANDS)])
+    buckets = materialize(least.select(*page, bands.alias("bands"))).select(*page, F.explode("bands").alias("band"))
+    shared = buckets.groupBy("host", "band").agg(F.min("text_key").alias("family"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return buckets.join(shared, ["host", "band"]).groupBy(page).agg(F.min("family").alias("family"))
+
+
 def frequent_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """Per row of `docs` (doc_id, source, text) that holds frequent lines: their hashes and characters."""
     rows = docs.select(
-        "doc_id", _text_key(F.col("text")).alias("text_key"), F.coalesce("source", F.lit("")).alias("host"),
+        "doc_id", _text_key(F.col("text")).alias("text_key"), _host().alias("host"),
         _visible(F.col("text")).alias("doc_chars"), F.split("text", "\n").alias("lines"),
     )
     rows = rows.select("doc_id", "text_key", "host", "doc_chars", F.explode_outer("lines").alias("line"))
     rows = rows.select("doc_id", "text_key", "host", "doc_chars", line_hash(F.col("line")).alias("line"), _visible(F.col("line")).alias("chars"))
     held = rows.where("chars > 0").groupBy("host", "line", "doc_id", "text_key").agg(F.sum("chars").alias("chars"), F.max("doc_chars").alias("doc_chars"))
     held = materialize(held)
-    frequent = (
-        held.groupBy("host", "line")
-        .agg(F.count("*").alias("documents"), (F.stddev_pop("doc_chars") / F.avg("doc_chars")).alias("spread"))
-        .where((F.col("documents") > max_documents) & (F.col("spread") > MIN_LENGTH_SPREAD))
-        .select("host", "line")
-    )
-    return held.join(frequent, ["host", "line"]).groupBy("doc_id", "text_key").agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines"))
+    in_many = held.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
+    common = materialize(held.join(in_many.select("host", "line"), ["host", "line"]))
+    pages = common.groupBy("host", "line", "text_key").agg(F.first("chars").alias("chars"), F.first("doc_chars").alias("doc_chars"))
+    different = pages.join(_copy_families(docs, pages), ["host", "text_key"], "left").select("host", "line", F.coalesce("family", "text_key").alias("family")).distinct()
+    frequent = different.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents).select("host", "line")
+    return common.join(frequent, ["host", "line"]).groupBy("doc_id", "text_key").agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines"))
 
 
 def judge_quality(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
