@@ -74,6 +74,15 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert vectors.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_an_outlier_gets_all_its_neighbours(spark, monkeypatch):
+    tree = vectors.Tree(np.array([[1.0, 1.0], [1.0, 1.0], [90.0, 1.0]]), [[1, 2], [], []])
+    monkeypatch.setattr(vectors, "fit_tree", lambda points: tree)
+    rows = [(i, [1 + i / 1000, 1.0]) for i in range(200)] + [(1000 + i, [90.0 + i, 1.0]) for i in range(3)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vectors.nearest_neighbours(table, table.where("vec_id <= 1000")).where("query_id = 1000").orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1001, 1002, *range(199, 191, -1)]
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 201), (201, 200), (None, 3)]
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -4,7 +4,7 @@ The tree is fitted on a bounded sample and every vector is filed under a leaf. A
 query visits leaves in the order in which a priority queue over the distances to
 node centres yields them. How many it must visit is calibrated: for some queries
 the true neighbours are found by brute force, and visits widen until enough of
-them lie in visited leaves.
+them lie in visited leaves. A query whose leaves hold too few vectors visits more.
 """
 
 from __future__ import annotations
@@ -147,7 +147,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, recall
     are searched once. Returns query_id, rank from 1, vec_id and score, the distance.
     """
     spark = table.sparkSession
-    vectors, asked = materialize(usable_vectors(table)), usable_vectors(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    vectors, asked = materialize(usable_vectors(table)), usable_vectors(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"), F.count("*").alias("own"))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).collect()
     trial = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CALIBRATION_QUERIES).collect()
     if not sample or not trial:
@@ -166,8 +166,9 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, recall
     needed = sorted(place[r["query_id"]][r["leaf"]] for r in true)
     visits = needed[min(len(needed) - 1, int(recall * len(needed)))] if needed else 1
 
-    first, pieces, task, room = {}, {}, 0, TASK_VECTORS
+    first, pieces, sizes, task, room = {}, {}, {}, 0, TASK_VECTORS
     for row in filed.groupBy("leaf").count().orderBy("leaf").collect():  # one row per leaf of the tree
+        sizes[row["leaf"]] = row["count"]
         if row["count"] > room:
             task, room = task + 1, TASK_VECTORS
         first[row["leaf"]], pieces[row["leaf"]] = task, -(-row["count"] // TASK_VECTORS)
@@ -181,9 +182,13 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, recall
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for row, query in enumerate(matrix(batch.column(1))):
+            for row, (query, own) in enumerate(zip(matrix(batch.column(1)), batch.column(2).to_pylist(), strict=True)):
                 tasks: dict[int, list[int]] = {}
-                for _, leaf in zip(range(visits), leaves_by_priority(tree, query)):
+                held = 0
+                for n, leaf in enumerate(leaves_by_priority(tree, query)):
+                    if n >= visits and held >= k + own:
+                        break
+                    held += sizes.get(leaf, 0)
                     for t in range(pieces.get(leaf, 0)):
                         tasks.setdefault(first[leaf] + t, []).append(leaf)
                 out += [(row, t, leaves) for t, leaves in tasks.items()]
