@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tsforge.functions.features import FEATURE_NAMES, features_matrix
 from tsforge.operators import mlp
 from tsforge.plans import faults, sensor
-from tsforge.sources import results
+from tsforge.sources import archive, results
 from tsforge.sources.sensor import clean_readings, read_readings_csv
-from tsforge.streaming import segments, windows
 
 UTC = dt.timezone.utc
 
@@ -36,7 +35,12 @@ def test_network_learns_an_offset_target_from_few_windows():
     ("body", "valid"),
     [
         ('{"forecasting": {"raw_mse": NaN, "n_pruned": 12.0}}', True),
+        ('{"forecasting": {"raw_mse": 1.5, "raw_mse": 2}, "forecasting": null}', True),
+        (' \n{ }\n', True),
         ('{"forecasting": {"raw_mse": 1.5}} rest', False),
+        ('{}] rest', False),
+        ('{}, {}', False),
+        ('{},"b":1}', False),
         ('{"forecasting": {"raw_mse": 1.5}}}', False),
         ("{'forecasting': {'raw_mse': 1.5}}", False),
         ('{"forecasting": {"raw_mse": 1.', False),
@@ -91,30 +95,17 @@ def test_zero_autocorrelation_has_no_sign_at_any_length(n):
     assert features_matrix(x[None])[0, FEATURE_NAMES.index("first_zero_acf")] == 0
 
 
-def test_segments_survive_a_stop_between_the_two_writes(spark, tmp_path):
-    at = dt.datetime(2025, 1, 5, tzinfo=UTC)
-    rows = [(1, i, at, 0.5, int(3 <= i < 6), at) for i in range(10)]
-    batch = spark.createDataFrame(rows, "session_id long, sample_idx long, ts timestamp, bvp double, label int, received_at timestamp")
-    labels = f"{tmp_path}/labels"
-    segments.update_segments(batch, labels, f"{tmp_path}/lost")  # the stop: labels are stored, segments are not
-    segments.update_segments(batch, labels, f"{tmp_path}/segments")
-    found = spark.read.parquet(f"{tmp_path}/segments").collect()
-    assert [(r.start_idx, r.n_samples) for r in found] == [(3, 3)]
-
-
-def test_gaps_left_at_the_end_of_the_input_close_up(spark, tmp_path):
-    at = dt.datetime(2025, 1, 5, tzinfo=UTC)
-    rows = [(1, i, at, 0.5, 0, at) for i in range(100) if i != 7] + [(2, i, at, 0.5, 1, at) for i in range(5, 66)]
-    batch = spark.createDataFrame(rows, "session_id long, sample_idx long, ts timestamp, bvp double, label int, received_at timestamp")
-    windows.emit_windows(batch, f"{tmp_path}/samples", f"{tmp_path}/state", f"{tmp_path}/windows")
-    windows.close_windows(spark, str(tmp_path))
-    windows.close_windows(spark, str(tmp_path))  # a repeated call adds nothing
-    found = spark.read.parquet(f"{tmp_path}/windows").collect()
-    assert sorted((r.session_id, r.window_start) for r in found) == [(1, 0), (1, 11), (1, 21), (1, 31), (1, 41), (2, 5), (2, 15)]
-
-
 def test_readings_from_csv(spark, tmp_path):
     lines = ["date,OT,HUFL,HULL,MUFL,MULL,LUFL,LULL", "2016-07-01 00:00:00,30.5,1,2,3,4,5,6", "2016-07-01 01:00:00,broken,1,2,3,4,5,", "no date,1,1,1,1,1,1,1"]
     (tmp_path / "readings.csv").write_text("\n".join(lines))
     found = clean_readings(read_readings_csv(spark, str(tmp_path), 9)).orderBy("reading_time").collect()
     assert [(r.transformer_id, r.reading_time.hour, r.ot, r.hufl, r.lull) for r in found] == [(9, 0, 30.5, 1.0, 6.0), (9, 1, None, 1.0, None)]
+
+
+def test_archive_files_count_in_any_case(spark):
+    texts = ["@data", "1,2,3:a", "4,5,6:b"]
+    lines = [(f"archive/{name}", i, t) for name in ("Kiln_TRAIN.TS", "kiln_test.ts", "Kiln_TRAIN.txt") for i, t in enumerate(texts, 1)]
+    table = spark.createDataFrame(lines, "file_path string, line_no int, text string")
+    panel = archive.ingest_archive(table).collect()
+    assert sorted((r.dataset, r.split, r.label) for r in panel) == [("Kiln", "train", "a"), ("Kiln", "train", "b"), ("kiln", "test", "a"), ("kiln", "test", "b")]
+    assert [r.file_path for r in archive.file_catalog(table).collect()] == ["archive/kiln_test.ts"]

@@ -8,6 +8,8 @@ transformer with years of history is spread over many tasks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +21,9 @@ from tsforge.operators.ridge import fit_ridge, predict_linear, ridge_one_feature
 from tsforge.operators.windows import DEFAULT_LAGS, DEFAULT_WINDOWS, lag_rolling_features, rolling_names, supervised_windows
 from tsforge.plans.signal import _lag_rolling_sql
 from tsforge.session import materialize
-from tsforge.sources.sensor import CHANNELS, LOADS, clean_readings, write_readings_table
-from tsforge.sources.tables import new_version, output_path, read_table, read_written, utc_day
+from tsforge.sources.sensor import CHANNELS, LOADS, READING_SCHEMA, clean_readings, publish_deliveries
+from tsforge.sources.tables import output_path, read_table, utc_day, utc_month
+from tsforge.sources.versions import VersionedTable
 
 KEYS = ["transformer_id"]
 ORDER = "reading_time"
@@ -33,25 +36,35 @@ def clean_sensor(spark: SparkSession, folder: str) -> DataFrame:
     return clean_readings(read_table(spark, folder, "sensor_readings"))
 
 
-READING_SCHEMA = T.StructType(
-    [T.StructField("transformer_id", T.LongType()), T.StructField("reading_time", T.TimestampType())]
-    + [T.StructField(c, T.DoubleType()) for c in CHANNELS]
-    + [T.StructField("received_at", T.TimestampType()), T.StructField("month", T.StringType())]
-)
-READING_COLUMNS = ["transformer_id", "reading_time", *CHANNELS, "received_at"]
-
-
 def sensor_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per transformer and hour (the latest received version wins),
     written as a table partitioned by month of reading_time.
 
-    Every run writes a new version of the whole table, so revised rows replace
-    earlier ones and readings that left the input are gone. The written table
+    Every run publishes a new version of the whole table, so revised rows replace
+    earlier ones and readings that left the input are gone. The published version
     is read back and returned.
     """
-    path = new_version(output_path(spark, "sensor_readings_current", folder))
-    write_readings_table(clean_sensor(spark, folder), path)
-    return read_written(spark, path, READING_SCHEMA).select(*READING_COLUMNS)
+    table = sensor_table(spark, folder)
+    return table.read(table.replace(clean_sensor(spark, folder), utc_month(ORDER)))
+
+
+def sensor_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The ingested readings of `folder`, for readers of the current or an earlier version."""
+    return VersionedTable(spark, output_path(spark, "sensor_readings_current", folder), READING_SCHEMA)
+
+
+def reading_table_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the readings month by month and list the table version that each delivery published.
+
+    A rerun goes on after the last delivery that is in the table.
+    """
+    table = VersionedTable(spark, output_path(spark, "sensor_readings_monthly", folder), READING_SCHEMA)
+    published = publish_deliveries(table, read_table(spark, folder, "sensor_readings"))
+    rows = [
+        (i, dt.date.fromisoformat(f"{v.notes['month']}-01"), v.notes["n_rows"], v.notes["n_added"], v.notes["n_revised"], i == len(published))
+        for i, v in enumerate(published, 1)
+    ]
+    return spark.createDataFrame(rows, "version INT, month DATE, n_rows BIGINT, n_added BIGINT, n_revised BIGINT, is_current BOOLEAN")
 
 
 CLEAN_SENSOR_SQL = """

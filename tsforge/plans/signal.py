@@ -22,8 +22,9 @@ from tsforge.operators.windows import (
     sliding_windows,
 )
 from tsforge.session import materialize
-from tsforge.sources.signal import SAMPLE_COLUMNS, clean_samples, write_samples_table
-from tsforge.sources.tables import new_version, output_path, read_table, read_written
+from tsforge.sources.signal import clean_samples
+from tsforge.sources.tables import output_path, read_table, utc_day
+from tsforge.sources.versions import VersionedTable
 
 KEYS = ["session_id"]
 WINDOW = 50
@@ -43,7 +44,6 @@ SAMPLE_SCHEMA = T.StructType(
         T.StructField("bvp", T.DoubleType()),
         T.StructField("label", T.IntegerType()),
         T.StructField("received_at", T.TimestampType()),
-        T.StructField("day", T.DateType()),
     ]
 )
 
@@ -52,12 +52,16 @@ def signal_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean raw samples into the sample table: one row per session and sample,
     earliest delivery kept, partitioned by UTC day of ts.
 
-    Every run writes a new version of the whole table, so samples that left the
-    input are gone and none is doubled. The written table is read back and returned.
+    Every run publishes a new version of the whole table, so samples that left the
+    input are gone and none is doubled. The published version is read back and returned.
     """
-    path = new_version(output_path(spark, "signal_samples_clean", folder))
-    write_samples_table(clean_signal(spark, folder), path)
-    return read_written(spark, path, SAMPLE_SCHEMA).select(*SAMPLE_COLUMNS)
+    table = signal_table(spark, folder)
+    return table.read(table.replace(clean_signal(spark, folder), utc_day("ts")))
+
+
+def signal_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The ingested samples of `folder`, for readers of the current or an earlier version."""
+    return VersionedTable(spark, output_path(spark, "signal_samples_clean", folder), SAMPLE_SCHEMA)
 
 
 CLEAN_SIGNAL_SQL = """

@@ -63,12 +63,16 @@ ANOMALY_METRICS = [(m, k) for m in ("raw", "c22", "shap") for k in ("f1", "auc")
 def is_json_object(body: F.Column) -> F.Column:
     """Whether a text is one JSON object and nothing else; bare NaN and Infinity count as numbers.
 
-    The text is tested inside brackets, since the parser ignores what follows a value.
+    An object may repeat a member name. The parser ignores what follows a value, so the
+    text is also tested as an element of an array and as a member of an object: no
+    text with anything after its first value passes as both.
     """
     plain = F.regexp_replace(body, r"([:\[,]\s*)(NaN|-?Infinity)(?=\s*[,\]}])", "$1null")
-    listed = F.try_parse_json(F.concat(F.lit("["), plain, F.lit("]")))
-    first = F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant"))
-    return F.coalesce(F.startswith(first, F.lit("OBJECT")) & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False))
+    element = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == 1
+    member = F.json_object_keys(F.concat(F.lit('{"a":'), plain, F.lit(',"b":0}'))) == F.array(F.lit("a"), F.lit("b"))
+    # The parser also takes single quotes, which JSON allows only within strings.
+    quoted = F.regexp_replace(plain, r'"(?:[^"\\]++|\\.)*+"', "").contains("'")
+    return F.coalesce(plain.rlike(r"^\s*\{") & ~quoted & element & member, F.lit(False))
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tsforge.sources.tables import utc_day, write_partitioned
-
 SAMPLE_COLUMNS = ["session_id", "sample_idx", "ts", "bvp", "label", "received_at"]
 
 
@@ -39,8 +37,3 @@ def clean_samples(raw: DataFrame) -> DataFrame:
         F.col("s.label").alias("label"),
         "received_at",
     )
-
-
-def write_samples_table(clean: DataFrame, path: str) -> None:
-    """Write the clean samples to the folder `path`, partitioned by UTC day of `ts`."""
-    write_partitioned(clean.withColumn("day", utc_day("ts")), path, ["day"])

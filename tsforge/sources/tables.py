@@ -4,7 +4,6 @@ that jobs keep between runs."""
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +31,11 @@ def output_path(spark: SparkSession, name: str, source: str) -> str:
     return f"{base.rstrip('/')}/{name}/{tag}"
 
 
-def new_version(path: str) -> str:
-    """A new folder beside earlier versions of the table at `path`.
-
-    A job that rebuilds its whole table writes each run to a version of its own, so
-    keys that have left the input leave the result, and readers of an earlier
-    version are not disturbed.
-    """
-    return f"{path}/version-{uuid.uuid4().hex[:12]}"
+def summed_rows(df: DataFrame) -> F.Column:
+    """An aggregate that tells sets of rows apart, whatever their order."""
+    columns = sorted(df.columns)
+    # The hash skips nulls, so their places are hashed too.
+    return F.sum(F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)"))
 
 
 def utc_day(column: str) -> F.Column:
@@ -48,6 +44,11 @@ def utc_day(column: str) -> F.Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
+def utc_month(column: str) -> F.Column:
+    """Calendar month in UTC, as year-month."""
+    return F.date_format(utc_day(column), "yyyy-MM")
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write `df` partitioned by `partition_by`, replacing only the partitions it holds.
 
