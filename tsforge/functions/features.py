@@ -40,6 +40,8 @@ are native higher-order-function expressions.
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -73,7 +75,7 @@ FEATURE_NAMES = [
 
 EPS = 1e-10
 
-_FEATURE_SCHEMA = T.StructType([T.StructField(f, T.DoubleType()) for f in FEATURE_NAMES])
+_FEATURE_SCHEMA = T.StructType([T.StructField(f, T.DoubleType()) for f in [*FEATURE_NAMES, "seconds"]])
 
 # Up to this length the autocorrelation is summed directly, which is faster there.
 DIRECT_ACF_MAX = 4096
@@ -187,7 +189,8 @@ def series_feature_kernel(values: pd.Series) -> pd.DataFrame:
     """All 22 features of each array in an Arrow batch.
 
     Rows are grouped by length and each group is computed as one matrix.
-    Invalid rows (NULL, empty, NULL or NaN element) get NULL features.
+    Invalid rows (NULL, empty, NULL or NaN element) get NULL features. `seconds` is the
+    row's share of the time that its group took.
     """
     result = np.full((len(values), len(FEATURE_NAMES)), np.nan)
     valid = np.zeros(len(values), dtype=bool)
@@ -204,12 +207,15 @@ def series_feature_kernel(values: pd.Series) -> pd.DataFrame:
         arrays.append(arr)
         valid[i] = True
         by_length.setdefault(len(arr), []).append(i)
-    for _, rows in by_length.items():
+    seconds = np.zeros(len(values))
+    for rows in by_length.values():
+        started = time.perf_counter()
         result[rows] = features_matrix(np.stack([arrays[i] for i in rows]))
+        seconds[rows] = (time.perf_counter() - started) / len(rows)
     frame = pd.DataFrame(result, columns=FEATURE_NAMES).astype("Float64")
     # NaN marks an undefined feature (a constant side of a correlation) and
     # every feature of an invalid row; both are NULL.
-    return frame.mask(frame.isna(), pd.NA)
+    return frame.mask(frame.isna(), pd.NA).assign(seconds=seconds)
 
 
 def valid_series(values: Column) -> Column:
@@ -230,16 +236,17 @@ def _prepare(df: DataFrame, values: str) -> DataFrame:
     return staged
 
 
-def with_series_features(df: DataFrame, values: str = "points", keep: list[str] | None = None) -> DataFrame:
+def with_series_features(df: DataFrame, values: str = "points", keep: list[str] | None = None, seconds: str | None = None) -> DataFrame:
     """Append the 22 features of the array column `values`, in canonical order.
 
     A projection (no shuffle): the rows' arrays go to the vectorised kernel
     in Arrow batches where the rows already are. `keep` lists the input
-    columns to carry (default: all of them).
+    columns to carry (default: all of them). `seconds` names a column for the time that each row took.
     """
     carry = list(df.columns) if keep is None else list(keep)
     staged = df.withColumn("_f", series_feature_kernel(F.col(values)))
-    return staged.select(*[F.col(c) for c in carry], *[F.col(f"_f.{f}").alias(f) for f in FEATURE_NAMES])
+    timed = [F.col("_f.seconds").alias(seconds)] if seconds else []
+    return staged.select(*[F.col(c) for c in carry], *[F.col(f"_f.{f}").alias(f) for f in FEATURE_NAMES], *timed)
 
 
 _LONGEST_RUN = (

@@ -8,6 +8,7 @@ neighbouring blocks (see `tsforge.operators.sequence`).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -105,11 +106,6 @@ def supervised_windows(
     return out.where((F.col("_full") == window) & F.col("target").isNotNull()).drop("_full")
 
 
-def _with_lengths(positioned: DataFrame, keys: list[str]) -> DataFrame:
-    lengths = positioned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_len"))
-    return positioned.join(lengths, keys)
-
-
 def sliding_windows(
     df: DataFrame,
     keys: list[str],
@@ -128,24 +124,38 @@ def sliding_windows(
     it. `window_start` is the order value of the first row; `points` holds the
     values in order with NULLs kept; with `label`, `share` is the mean label.
     """
+    piece = math.gcd(window, step)
+    n, every = window // piece, step // piece
     cols = [*keys, order, value] + ([label] if label else [])
-    positioned = _with_lengths(dense_positions(df.select(*cols), keys, order), keys)
-    halo = with_halo(positioned, after=window - 1, block_rows=block_rows)
-    frame = block_window(keys).rowsBetween(0, window - 1)
-    last_ok = (F.col(POS) + window <= F.col("_len")) if include_last else (F.col(POS) + window < F.col("_len"))
-    sel = [
-        *keys,
-        F.col(order).alias("window_start"),
-        POS,
-        "_blk",
-        "_halo",
-        "_len",
-        F.transform(F.collect_list(F.struct(F.col(value).alias("v"))).over(frame), lambda s: s["v"]).alias("points"),
+    span = {"block_span": block_rows} if block_rows != BLOCK_ROWS else {}
+    positioned = dense_positions(df.select(*cols), keys, order, **span)
+    # Rows are gathered once, in pieces, and each piece is sent to the windows that hold it
+    # and to the one that ends just before it, which so learns that a row follows.
+    measured = [F.min(order).alias("_first"), F.collect_list(F.struct(F.col(POS).alias("p"), F.col(value).alias("v"))).alias("_rows")]
+    if label:
+        measured += [F.sum(label).alias("_sum"), F.count(label).alias("_n")]
+    pieces = positioned.groupBy(*keys, F.floor(F.col(POS) / piece).alias("_piece")).agg(*measured)
+    last = F.floor(F.col("_piece") / every)
+    first = F.greatest(F.ceil((F.col("_piece") - n) / every), F.lit(0))
+    sent = pieces.withColumn("_win", F.explode(F.when(first <= last, F.sequence(first, last))))
+    inside = F.col("_piece") < F.col("_win") * every + n
+    gathered = [
+        F.min("_first").alias("window_start"),
+        F.flatten(F.collect_list(F.when(inside, F.col("_rows")))).alias("_rows"),
+        F.bool_or(~inside).alias("_followed"),
     ]
     if label:
-        sel.append(F.avg(label).over(frame).alias("share"))
-    out = drop_halo(halo.select(*sel))
-    return out.where((F.col(POS) % step == 0) & last_ok).drop("_len")
+        gathered.append((F.sum(F.when(inside, F.col("_sum"))) / F.sum(F.when(inside, F.col("_n")))).alias("share"))
+    wins = sent.groupBy(*keys, "_win").agg(*gathered)
+    whole = F.size("_rows") == window
+    wins = wins.where(whole if include_last else whole & F.col("_followed"))
+    points = F.transform(F.array_sort("_rows"), lambda r: r["v"]).alias("points")
+    return wins.select(*keys, "window_start", (F.col("_win") * step).alias(POS), points, *(["share"] if label else []))
+
+
+def _with_lengths(positioned: DataFrame, keys: list[str]) -> DataFrame:
+    lengths = positioned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_len"))
+    return positioned.join(lengths, keys)
 
 
 def delay_embedding(
@@ -177,45 +187,27 @@ def label_segments(
     """Maximal runs of consecutive rows with label 1, as half-open [start, end) ranges.
 
     `start_idx` is the order value of a run's first row and `end_idx` that of
-    its last row plus one; `n_samples` is the run length in rows. Run starts
-    and ends are found with a one-row halo, numbered separately, and paired by
-    number, so no series is gathered in one task.
+    its last row plus one; `n_samples` is the run length in rows. Runs are found within
+    blocks of the order value, in one pass over the rows. Only the first and last run of each
+    block can go on in a neighbouring block, so only these meet in one window per key.
     """
-    positioned = dense_positions(df.select(*keys, order, label), keys, order)
-    halo = with_halo(positioned, before=1, after=1, block_rows=block_rows)
-    w = block_window(keys)
-    one = F.col(label) == 1
-    marked = halo.select(
-        *keys,
-        order,
-        POS,
-        "_blk",
-        "_halo",
-        (one & (F.coalesce(F.lag(label, 1).over(w), F.lit(0)) != 1)).alias("_is_start"),
-        (one & (F.coalesce(F.lead(label, 1).over(w), F.lit(0)) != 1)).alias("_is_end"),
-    )
-    marked = drop_halo(marked)
-    starts = dense_positions(
-        marked.where("_is_start").select(*keys, F.col(order).alias("start_idx"), F.col(POS).alias("_sp")),
-        keys,
-        "_sp",
-        pos="_run",
-    )
-    ends = dense_positions(
-        marked.where("_is_end").select(*keys, F.col(order).alias("_last"), F.col(POS).alias("_ep")),
-        keys,
-        "_ep",
-        pos="_run",
+    rows = df.select(*keys, order, F.coalesce(F.col(label) == 1, F.lit(False)).alias("_one"), F.floor(F.col(order) / block_rows).alias("_blk"))
+    block = Window.partitionBy(*keys, "_blk")
+    turned = rows.withColumn("_turn", (F.col("_one") != F.lag("_one").over(block.orderBy(order))).cast("int"))
+    numbered = turned.withColumn("_run", F.coalesce(F.sum("_turn").over(block.orderBy(order)), F.lit(0)))
+    runs = numbered.groupBy(*keys, "_blk", "_run").agg(
+        F.first("_one").alias("_one"), F.min(order).alias("_start"), F.max(order).alias("_last"), F.count(F.lit(1)).alias("_rows")
     )
-    seg = starts.join(ends, [*keys, "_run"])
-    return seg.select(
+    edge = (F.col("_run") == 0) | (F.col("_run") == F.max("_run").over(block))
+    # Runs inside a block stay with it; those at its edges go to the key's common window.
+    runs = runs.withColumn("_edge", edge).where("_edge OR _one").withColumn("_home", F.when(~F.col("_edge"), F.col("_blk")))
+    meet = Window.partitionBy(*keys, "_home").orderBy("_start")
+    new = (F.col("_blk") == F.lag("_blk").over(meet)) | (F.col("_one") != F.lag("_one").over(meet))
+    joined = runs.withColumn("_new", new.cast("int")).withColumn("_seg", F.coalesce(F.sum("_new").over(meet), F.lit(0)))
+    segments = joined.where("_one").groupBy(*keys, "_home", "_seg").agg(F.min("_start").alias("_start"), F.max("_last").alias("_last"), F.sum("_rows").alias("_rows"))
+    return segments.select(
         *keys,
-        F.col("start_idx").cast("long").alias("start_idx"),
+        F.col("_start").cast("long").alias("start_idx"),
         (F.col("_last") + 1).cast("long").alias("end_idx"),
-        (F.col("_ep") - F.col("_sp") + 1).cast("long").alias("n_samples"),
+        F.col("_rows").cast("long").alias("n_samples"),
     )
-
-
-def window_length_frame(keys: list[str], order: str) -> Window:
-    """Plain per-key window, for series known to be short."""
-    return Window.partitionBy(*keys).orderBy(order)

@@ -131,11 +131,11 @@ FROM (SELECT transformer_id, reading_time,
 """
 
 
-def scaled_features(spark: SparkSession, folder: str, causal: bool = False) -> DataFrame:
-    """Features standardised with each transformer's train-row mean and population std."""
-    rows = materialize(split_features(spark, folder, causal))
-    stats = fit_standard_scaler(rows, KEYS, FEATURES, F.col("split") == "train")
-    return materialize(apply_standard_scaler(rows, stats, KEYS, FEATURES))
+def scaled_features(spark: SparkSession, folder: str, causal: bool = False, features: list[str] = FEATURES) -> DataFrame:
+    """`features` standardised with each transformer's train-row mean and population std."""
+    rows = materialize(split_features(spark, folder, causal).select(*KEYS, ORDER, "split", "value", *features))
+    stats = fit_standard_scaler(rows, KEYS, features, F.col("split") == "train")
+    return materialize(apply_standard_scaler(rows, stats, KEYS, features))
 
 
 def sensor_standard_scale(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +166,7 @@ SENSOR_STANDARD_SCALE_SQL = _scaled_sql(FORECAST_FEATURE_TABLE_SQL)
 
 def ridge_lag1_baseline(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
     """Ridge of oil temperature on the standardised lag-1 value per transformer; test errors."""
-    rows = scaled_features(spark, folder)
+    rows = scaled_features(spark, folder, features=["lag_1"])
     model = ridge_one_feature(rows.where(F.col("split") == "train"), KEYS, "lag_1", "value", alpha)
     test = rows.where(F.col("split") == "test").join(model, KEYS)
     pred = test.withColumn("predicted", F.col("intercept") + F.col("slope") * F.col("lag_1"))
