@@ -41,6 +41,8 @@ PRIOR = 5.0
 SHARD_BYTES = 24 << 20
 #: Tokens whose n-grams a task counts before it passes them on.
 COUNTED_TOKENS = 2_000_000
+#: Tokens that are looked up together.
+LOOKED_UP = 800_000
 #: Steps per bit of the quantised probabilities.
 STEPS = 2048
 
@@ -181,13 +183,23 @@ def continuation_keys(context: np.ndarray, word: np.ndarray, text: np.ndarray, v
 
 
 def token_hashes(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """For runs of whole texts: first row, number of texts, and hash and text of each token, ends included."""
-    for first, data, offsets in slices(column):
+    """For runs of whole texts: first row, number of texts, and hash and text of each token, ends included.
+
+    A run has LOOKED_UP tokens or few more than that, so that every file of a model is searched seldom.
+    """
+    hashes, texts, size, row, rows = [], [], 0, 0, 0
+    for _, data, offsets in slices(column):
         data, n = lower_ascii(data), len(offsets) - 1
         start, end, text = word_spans(data, offsets)
         place = np.searchsorted(text, np.arange(n), "right")
-        hashes = np.insert(substring_hash(prefix_hashes(data), start, end), place, _END)
-        yield first, n, hashes, np.insert(text, place, np.arange(n))
+        hashes.append(np.insert(substring_hash(prefix_hashes(data), start, end), place, _END))
+        texts.append(np.insert(text, place, np.arange(n)) + rows)
+        size, rows = size + len(hashes[-1]), rows + n
+        if size >= LOOKED_UP:
+            yield row, rows, np.concatenate(hashes), np.concatenate(texts)
+            hashes, texts, size, row, rows = [], [], 0, row + rows, 0
+    if rows:
+        yield row, rows, np.concatenate(hashes), np.concatenate(texts)
 
 
 def pack_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
@@ -264,6 +276,8 @@ def fit_ngrams(texts: DataFrame, folder: str, order: int = ORDER) -> NgramModel:
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first()["n"]
     shards, model = 1 + size // SHARD_BYTES, None
     for _ in range(order):
+        if model and sum(entries) * model.vocabulary >= 1 << 63:
+            raise OverflowError("n-gram numbers times vocabulary exceed 63 bits; use a lower order")
         files = build_level(count_ngrams(texts, model, shards), model, folder).orderBy("shard").collect()  # one row per file
         if not files:
             break
@@ -278,8 +292,6 @@ def fit_ngrams(texts: DataFrame, folder: str, order: int = ORDER) -> NgramModel:
             model = NgramModel(folder, [level], sum(written[k]["occurrences"] for k in range(shards)), sum(entries))
         else:
             model = model._replace(levels=[*model.levels, level])
-        if sum(entries) * model.vocabulary >= 1 << 63:
-            raise OverflowError("n-gram numbers times vocabulary exceed 63 bits; use a lower order")
     return model or NgramModel(folder, [], 0, 0)
 
 
