@@ -231,3 +231,39 @@ def test_empty_tables(spark, docs):
 def test_digest_of_an_untouched_text():
     kept, runs = substrings.remove_spans(b"abc", None)
     assert (hashlib.sha256(kept).hexdigest(), runs) == (hashlib.sha256(b"abc").hexdigest(), 0)
+
+
+def test_a_missing_id_never_names_a_group(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = [(None, text), (8, text + " end"), (5, "start " + text)]
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in found) == [(0, 5, False), (5, 5, True), (8, 5, False)]
+
+
+def test_word_ids_after_letters_that_normalisation_splits():
+    path = tokenizer_path("word_bpe_49k.json")
+    texts = [f"{a}{letter}{mark}" for a in ("", "प") for letter in ("\u095d", "İ", "é", "\ufb1d") for mark in ".,"]
+    assert [ids.tolist() for ids in packing.load(path).encode(texts)] == [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+
+
+def test_long_words_are_merged_as_short_ones():
+    encoder = bpe.load(tokenizer_path("byte_bpe_50k.json"))
+    rng = random.Random(4)
+    word = "".join(rng.choices("etaoinsé", k=3000))
+    library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    assert encoder.encode([word])[0].tolist() == library.encode(word, add_special_tokens=False).ids
+    assert encoder.merge_long(word[:90].encode()) == encoder.merge(word[:90].encode())
+
+
+def test_scores_of_single_words_and_held_out_documents(spark, tmp_path):
+    texts = ["A b b", "b c", None, "c c c d", "unseen b", "a"] * 4
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    train = [t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 5 != 1]
+    tokens = lambda t: [*words_of(lowered(t)), None]
+    counts = Counter(w for t in train for w in tokens(t))
+    total = sum(counts.values())
+    for r in ngram_lm.document_scores(spark, str(tmp_path)).collect():
+        own = tokens(texts[r.doc_id])
+        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
+        assert (r.held_out, r.train_tokens) == (zlib.crc32(str(r.doc_id).encode()) % 5 == 1, total)
+        assert (r.n_tokens, r.n_known) == (len(own), sum(w in counts for w in own)) and r.base_score == pytest.approx(base)

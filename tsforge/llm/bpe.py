@@ -14,6 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 CHUNKS = re.compile(r"(?=[ \n])(?<=\S)|(?=[.,])(?<=[^\W_])")
 TEXTS_AT_ONCE = 1 << 20
 JUDGED_PAIRS = 1_000_000
+#: Bytes from which a piece is merged through a heap.
+LONG_PIECE = 200
 
 
 def byte_letters() -> dict[int, str]:
@@ -72,6 +75,8 @@ class SpeculativeBpe:
 
     def merge(self, piece: bytes) -> list[int]:
         """Exact encoding: merge the adjacent pair of lowest rank, leftmost first, until none is left."""
+        if len(piece) > LONG_PIECE:
+            return self.merge_long(piece)
         ids, rank_of, never = [self.single[b] for b in piece], self.ranks.get, len(self.merged)
         ranks = [rank_of(pair, never) for pair in zip(ids, ids[1:])]
         while ranks and (best := min(ranks)) < never:
@@ -84,6 +89,26 @@ class SpeculativeBpe:
                 ranks[at] = rank_of((ids[at], ids[at + 1]), never)
         return ids
 
+    def merge_long(self, piece: bytes) -> list[int]:
+        """The same for long pieces: pairs wait in a heap, and neighbours are linked, so that no step searches the piece."""
+        ids, rank_of, n = [self.single[b] for b in piece], self.ranks.get, len(piece)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        waiting = [(rank, i) for i, pair in enumerate(zip(ids, ids[1:])) if (rank := rank_of(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            rank, i = heappop(waiting)
+            j = after[i]
+            # A pair that a merge has changed in the meantime has another rank, or none.
+            if ids[i] < 0 or j >= n or rank_of((ids[i], ids[j])) != rank:
+                continue
+            ids[i], ids[j], after[i] = self.merged[rank], -1, after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < n and (new := rank_of((ids[left], ids[after[left]]))) is not None:
+                    heappush(waiting, (new, left))
+        return [t for t in ids if t >= 0]
+
     def propose(self, piece: bytes) -> list[int]:
         """Greedy longest match."""
         out, at, n, whole, reach = [], 0, len(piece), self.whole, self.reach

@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY) -> DataFrame
     Null, empty and word-free texts have no shingles and stay alone. Rows that
     repeat a doc_id with other text are documents of their own.
     """
-    none = F.lit(-(1 << 63)).cast("long")  # stands for a null id
+    none = F.lit((1 << 63) - 1).cast("long")  # stands for a null id, which names a group only if no other does
     keyed = docs.select(F.coalesce("doc_id", none).alias("doc_id"), "text", _text_key().alias("key"))
     sketches = materialize(sketch(keyed, percent))
     worded = sketches.where("n_shingles > 0")

@@ -32,9 +32,10 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 #: Lengths from which combinations of three are formed: the most frequent ones.
 FREQUENT_LENGTHS = 64
-#: Where a lower-casing word tokenizer surely starts anew: after a blank, and between a letter and a full stop or comma
-#: (İ is left out: it lower-cases to two characters, the second no letter).
-CHUNKS = re.compile(r"[ \n]|(?=[.,])(?<=[^\W\d_İ])")
+#: Letters that do not stay one letter when a text is normalised and lower-cased.
+UNSTABLE = "".join(c for c in map(chr, range(128, 0x110000)) if c.isalpha() and not ("".join(map(str.lower, normalize("NFC", c))).isalpha() and len(normalize("NFC", c).lower()) == 1))
+#: Where a lower-casing word tokenizer surely starts anew: after a blank, and between a stable letter and a full stop or comma.
+CHUNKS = re.compile(rf"[ \n]|(?=[.,])(?<=[^\W\d_{UNSTABLE}])")
 
 
 class WordTokenizer:
