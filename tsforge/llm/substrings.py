@@ -29,7 +29,7 @@ PASSAGE = 200
 REACH = 137
 PHRASE = PASSAGE - REACH + 1
 TRIGGER = 24
-#: A phrase's contexts are compared in one task up to this number, which takes some 50 MB;
+#: A phrase's contexts are compared in one task up to this number, which takes some 200 MB;
 #: those of a more frequent phrase by single passages, which spread over all tasks.
 GROUP_CONTEXTS = 50_000
 
@@ -130,27 +130,44 @@ def ragged(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _contained(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which `values` are in the sorted `among`."""
+    out = np.zeros(len(values), bool)
+    for at in range(0, len(values) if len(among) else 0, 1 << 20):
+        part = values[at : at + (1 << 20)]
+        out[at : at + len(part)] = among[np.minimum(np.searchsorted(among, part), len(among) - 1)] == part
+    return out
+
+
 def _compare_contexts(around: DataFrame) -> DataFrame:
     """Spans of the passages that two contexts of one phrase share."""
     kind = around.schema["doc_id"].dataType.simpleString()
 
     def compare(rows: pa.Table) -> pa.Table:
-        bodies = rows["around"].to_pylist()
-        size = np.fromiter(map(len, bodies), np.int64, len(bodies))
-        base = np.cumsum(size) - size
-        count = size - PASSAGE + 1
-        at = ragged(base, count)
-        hashes = substring_hash(prefix_hashes(np.frombuffer(b"".join(bodies), np.uint8)), at, at + PASSAGE)
-        _, back, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        owner = np.repeat(np.arange(len(bodies)), count)
-        hit = np.flatnonzero((times[back] > 1) & ~rows["settled"].to_numpy()[owner])
+        hashes, count = [], []
+        for _, data, offsets in slices(rows["around"]):
+            held = np.diff(offsets) - PASSAGE + 1
+            at = ragged(offsets[:-1], held)
+            hashes.append(substring_hash(prefix_hashes(data), at, at + PASSAGE))
+            count.append(held)
+        hashes, count = np.concatenate(hashes), np.concatenate(count)
+        ordered = np.sort(hashes)
+        twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        del ordered
+        hit = np.flatnonzero(_contained(hashes, twice))
+        ends = np.cumsum(count)
+        owner = np.searchsorted(ends, hit, "right")
+        open_ = ~rows["settled"].to_numpy()[owner]
+        hit, owner = hit[open_], owner[open_]
         new = np.ones(len(hit), bool)
-        new[1:] = (hit[1:] != hit[:-1] + 1) | (owner[hit[1:]] != owner[hit[:-1]])
-        first = hit[new]
-        last = hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1] if len(hit) else hit
-        start = rows["first"].to_numpy()[owner[first]] + at[first] - base[owner[first]]
-        where = pa.array(owner[first])
-        return pa.table([rows["doc_id"].take(where), rows["text_key"].take(where), pa.array(start, pa.int64()), pa.array(start + last - first + PASSAGE, pa.int64())], ["doc_id", "text_key", "start", "end"])
+        new[1:] = (hit[1:] != hit[:-1] + 1) | (owner[1:] != owner[:-1])
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(hit))[: len(first)] - 1
+        where = owner[first]
+        start = rows["first"].to_numpy()[where] + hit[first] - (ends - count)[where]
+        end = start + hit[last] - hit[first] + PASSAGE
+        ids = pa.array(where)
+        return pa.table([rows["doc_id"].take(ids), rows["text_key"].take(ids), pa.array(start, pa.int64()), pa.array(end, pa.int64())], ["doc_id", "text_key", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None

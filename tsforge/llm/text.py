@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+#: Powers that a process keeps, so that one very long text doesn't leave large tables behind.
+KEPT_POWERS = 1 << 21
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
@@ -39,20 +41,21 @@ ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base^0 .. base^(n-1) modulo 2^64; the table is kept and grows as needed."""
+    """base^0 .. base^(n-1) modulo 2^64; up to KEPT_POWERS of them are kept."""
     table = _powers[base]
     while len(table) < n:
         table = np.concatenate([table, table * np.uint64(pow(base, len(table), 1 << 64))])
-        _powers[base] = table
+        if len(table) <= KEPT_POWERS:
+            _powers[base] = table
     return table[:n]
 
 
 def slices(column: pa.Array, target: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of whole texts of about `target` bytes.
+    """Cut a string or binary column into runs of whole texts of about `target` bytes.
 
     Yields (first row, bytes, offsets of the texts in these bytes). Null counts as empty.
     """
-    column = pc.cast(pc.fill_null(column, ""), pa.large_string())
+    column = pc.fill_null(pc.cast(column, pa.large_binary()), b"")
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if not len(column):
