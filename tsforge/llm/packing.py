@@ -71,10 +71,11 @@ def load(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int = END_OF_DOCUMENT) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int = END_OF_DOCUMENT, keep_words: bool = True) -> DataFrame:
     """Cut every document's ids, closed by the end id, into full windows and a remainder.
 
-    A null or empty text is a document of the end id alone.
+    A null or empty text is a document of the end id alone. With `keep_words`, a worker keeps the
+    words it has encoded, some 150 MB, for its next task; leave it out where other steps follow.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,6 +90,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int
                 row += len(texts)
                 places, *columns = (pa.array(c, pa.int64()) for c in zip(*out, strict=True))
                 yield pa.RecordBatch.from_arrays([doc_ids.take(places), *columns], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        if not keep_words:
+            load.cache_clear()
+            del encoder
+            pa.default_memory_pool().release_unused()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
@@ -213,12 +218,12 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     return ranks.select(*names, "__rank").mapInArrow(place, f"{fields}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, keep_words: bool = True) -> DataFrame:
     """Tokenise and pack `docs` (doc_id, text): one row per piece with its place.
 
     Every id of every row lies in exactly one piece; repeated rows are packed each.
     """
-    return pack_pieces(token_pieces(docs, tokenizer, window), window)
+    return pack_pieces(token_pieces(docs, tokenizer, window, keep_words=keep_words), window)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
