@@ -42,7 +42,7 @@ def repeated_passage_stage(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and pack them into windows."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_words=False)
 
 
 STAGES = [
