@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Values of the chirp filter that one row unfolds to.
+CHIRP_BLOCK = 1 << 16
+
+
 def _split_sizes(m: F.Column) -> tuple[F.Column, F.Column]:
     """n1 = 2^floor(log2(M) / 2) and n2 = M / n1 for a power of two M."""
     log_m = F.round(F.log2(m)).cast("int")
@@ -114,7 +118,10 @@ def power_spectrum(values: DataFrame, keys: list[str], n_col: str = "n") -> Data
     )
     sizes = values.select(*keys, n_col).distinct()
     # The chirp filter: conj(w[j]) = exp(+i pi j^2 / n) at j and M - j, for j < n.
-    b = sizes.select(*keys, n_col, m.alias("size"), F.explode(F.sequence(F.lit(0).cast("long"), n - 1)).alias("j"))
+    # Blocks of j are dealt to tasks before they are filled, so no row holds a sequence as long as the series.
+    blocks = sizes.select(*keys, n_col, m.alias("size"), F.explode(F.sequence(F.lit(0).cast("long"), n - 1, F.lit(CHIRP_BLOCK).cast("long"))).alias("_from"))
+    last = F.least(F.col("_from") + CHIRP_BLOCK, n) - 1
+    b = blocks.repartition(*keys, "_from").select(*keys, n_col, "size", F.explode(F.sequence("_from", last)).alias("j"))
     phase_j = _chirp_phase(F.col("j"), n)
     b = b.select(
         *keys, "size", F.explode(F.array_distinct(F.array(F.col("j"), F.pmod(F.col("size") - F.col("j"), F.col("size"))))).alias("idx"),
