@@ -73,11 +73,30 @@ def test_packing_places_every_id_once_without_gaps(docs, rows):
     path = tokenizer_path("word_bpe_49k.json")
     plain, window = Tokenizer.from_file(path), 256
     pieces = packing.pack_documents(docs, path, window).collect()
-    want = Counter()
+    check_pieces(pieces, rows, plain, window)
+    assert sum(p.length for p in pieces) > 0.99 * window * (max(p.sequence_id for p in pieces) + 1)
+
+
+def test_equal_remainders_are_cut_to_fill_windows(spark):
+    path, window = tokenizer_path("word_bpe_49k.json"), 256
+    rows = [(i % 50, " ".join(["a", "b", str(i % 3)] * 50)) for i in range(90)] + [(None, "c " * 140), (None, None), (7, "d " * 700)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), path, window).collect()
+    check_pieces(pieces, rows, Tokenizer.from_file(path), window)
+    assert max(p.sequence_id for p in pieces) + 1 == -(-sum(p.length for p in pieces) // window)
+
+
+def check_pieces(pieces, rows, plain, window):
+    """All ids of each row lie in one piece each, and pieces follow each other without gaps in a sequence."""
+    texts = defaultdict(list)
     for i, t in rows:
-        ids = np.array([*plain.encode(t or "", add_special_tokens=False).ids, 2], "<u4")
-        want.update((i, s, len(ids[s : s + window]), zlib.crc32(ids[s : s + window].tobytes()), len(ids)) for s in range(0, len(ids), window))
-    assert Counter(tuple(p)[:5] for p in pieces) == want
+        texts[i].append(np.array([*plain.encode(t or "", add_special_tokens=False).ids, 2], "<u4"))
+    held = defaultdict(Counter)
+    for p in pieces:
+        fits = [k for k, ids in enumerate(texts[p.doc_id]) if len(ids) == p.doc_tokens and zlib.crc32(ids[p.start : p.start + p.length].tobytes()) == p.ids_crc32]
+        assert fits
+        held[p.doc_id].update(range(p.start, p.start + p.length))
+    for i, all_ids in texts.items():
+        assert held[i] == Counter(k for ids in all_ids for k in range(len(ids)))
     sequences = defaultdict(list)
     for p in pieces:
         sequences[p.sequence_id].append((p.offset, p.length))
@@ -85,7 +104,6 @@ def test_packing_places_every_id_once_without_gaps(docs, rows):
         parts.sort()
         assert [o for o, _ in parts] == [sum(n for _, n in parts[:k]) for k in range(len(parts))]
         assert sum(n for _, n in parts) <= window
-    assert sum(p.length for p in pieces) > 0.9 * window * len(sequences)
 
 
 def test_near_duplicates_equal_brute_force(docs, rows):

@@ -5,6 +5,8 @@ lengths form a histogram, and non-negative least squares finds how often each
 of many short length combinations that fill a window should be used. The rounded
 solution is a plan for lengths, not for documents, so its size depends on the
 window alone; each piece finds its place from its rank among pieces of its length.
+Pieces that would leave windows open are laid end to end instead, and cut where a
+window ends.
 """
 
 from __future__ import annotations
@@ -15,12 +17,13 @@ import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -32,8 +35,10 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 #: Lengths from which combinations of three are formed: the most frequent ones.
 FREQUENT_LENGTHS = 64
-#: Letters that do not stay one letter when a text is normalised and lower-cased.
-UNSTABLE = "".join(c for c in map(chr, range(128, 0x110000)) if c.isalpha() and not ("".join(map(str.lower, normalize("NFC", c))).isalpha() and len(normalize("NFC", c).lower()) == 1))
+#: A planned window may leave this share of its tokens empty; fuller ones come from cutting pieces.
+MAX_EMPTY_SHARE = 1 / 256
+#: Letters that do not stay one letter when a text is normalised and lower-cased. Above these two planes, all do.
+UNSTABLE = "".join(c for c in map(chr, range(128, 0x20000)) if c.isalpha() and not ("".join(map(str.lower, normalize("NFC", c))).isalpha() and len(normalize("NFC", c).lower()) == 1))
 #: Where a lower-casing word tokenizer surely starts anew: after a blank, and between a stable letter and a full stop or comma.
 CHUNKS = re.compile(rf"[ \n]|(?=[.,])(?<=[^\W\d_{UNSTABLE}])")
 
@@ -71,7 +76,25 @@ def load(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int = END_OF_DOCUMENT, keep_words: bool = True) -> DataFrame:
+#: What is known of a piece besides its document.
+PIECE = ["start", "length", "ids_crc32", "doc_tokens"]
+
+
+def text_key() -> Column:
+    """Tells texts apart, also those that share a doc_id."""
+    return F.unhex(F.md5(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))).alias("text_key")
+
+
+@contextmanager
+def loaded(path: str, keep_words: bool) -> Iterator[WordTokenizer]:
+    """The worker's tokenizer, which is forgotten afterwards unless it is to keep its words."""
+    yield load(path)
+    if not keep_words:
+        load.cache_clear()
+        pa.default_memory_pool().release_unused()
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, keep_words: bool = True) -> DataFrame:
     """Cut every document's ids, closed by the end id, into full windows and a remainder.
 
     A null or empty text is a document of the end id alone. With `keep_words`, a worker keeps the
@@ -79,24 +102,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load(tokenizer)
-        for batch in batches:
-            row, doc_ids = 0, batch.column(0)
-            for texts in groups_of_texts([t or "" for t in batch.column(1).to_pylist()]):
-                out = []
-                for i, ids in enumerate(encoder.encode(texts), row):
-                    data = np.append(ids, np.uint32(end)).astype("<u4")
-                    out += [(i, s, min(window, len(data) - s), zlib.crc32(data[s : s + window]), len(data)) for s in range(0, len(data), window)]
-                row += len(texts)
-                places, *columns = (pa.array(c, pa.int64()) for c in zip(*out, strict=True))
-                yield pa.RecordBatch.from_arrays([doc_ids.take(places), *columns], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-        if not keep_words:
-            load.cache_clear()
-            del encoder
-            pa.default_memory_pool().release_unused()
+        with loaded(tokenizer, keep_words) as encoder:
+            for batch in batches:
+                row = 0
+                for texts in groups_of_texts([t or "" for t in batch.column(2).to_pylist()]):
+                    out = []
+                    for i, ids in enumerate(encoder.encode(texts), row):
+                        data = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                        out += [(i, s, min(window, len(data) - s), zlib.crc32(data[s : s + window]), len(data)) for s in range(0, len(data), window)]
+                    row += len(texts)
+                    places, *columns = (pa.array(c, pa.int64()) for c in zip(*out, strict=True))
+                    yield pa.RecordBatch.from_arrays([*(batch.column(k).take(places) for k in (0, 1)), *columns], ["doc_id", "text_key", *PIECE])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
+    return docs.select("doc_id", text_key(), "text").mapInArrow(run, f"doc_id {kind}, text_key binary, {', '.join(f'{c} long' for c in PIECE)}")
 
 
 def combinations(counts: np.ndarray, window: int) -> np.ndarray:
@@ -139,12 +158,14 @@ def solve_repeats(sets: np.ndarray, counts: np.ndarray, steps: int = 300) -> np.
     return x
 
 
-def plan_windows(counts: np.ndarray, window: int = WINDOW) -> list[tuple[tuple[int, ...], int]]:
-    """Which lengths share a window, and how often: (lengths, repeats) that use every piece once.
+def plan_windows(counts: np.ndarray, window: int = WINDOW) -> tuple[list[tuple[tuple[int, ...], int]], Counter]:
+    """Which lengths share a window, and how often, and how many pieces of each length are to be cut.
 
-    `counts[n]` pieces have length n. After the rounded least-squares solution, what
+    `counts[n]` pieces have length n; each is used once. After the rounded least-squares solution, what
     is left is packed greedily: the longest piece first, then always the longest that fits.
+    Where that leaves more than MAX_EMPTY_SHARE of a window empty, its pieces go to those to be cut.
     """
+    loose = Counter()
     left, plan = counts.astype(np.int64), []
     sets = combinations(left, window)
     repeats = np.rint(solve_repeats(sets, left)).astype(np.int64)
@@ -168,16 +189,19 @@ def plan_windows(counts: np.ndarray, window: int = WINDOW) -> list[tuple[tuple[i
             room -= times * size
             at -= 1
         n = min(int(left[size]) // times for size, times in chosen.items())
-        plan.append((tuple(chosen.elements()), n))
+        if room <= window * MAX_EMPTY_SHARE:
+            plan.append((tuple(chosen.elements()), n))
+        else:
+            loose.update({size: n * times for size, times in chosen.items()})
         for size, times in chosen.items():
             left[size] -= n * times
             if not left[size]:
                 sizes.remove(size)
-    return plan
+    return plan, loose
 
 
 def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Give every piece its sequence and its offset there.
+    """Give every piece its sequence and its offset there; some run over the end into the next sequence.
 
     The piece table is stored first: a piece's rank among pieces of its length is
     counted within the stored partitions, then over them, so no length (a third of
@@ -189,15 +213,20 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     for length, n in by_part.groupBy("length").agg(F.sum("count")).collect():  # at most `window` rows
         histogram[length] = n
 
-    steps, sequence = [], 0
+    # Of each length, the pieces from a rank on: the first one's position over all sequences, and the way to the next.
+    steps, position = [], 0
     placed = np.zeros(window + 1, np.int64)
-    for lengths, n in plan_windows(histogram, window):
+    plan, loose = plan_windows(histogram, window)
+    for lengths, n in plan:
         offset = 0
         for length in lengths:
-            steps.append((length, placed[length], sequence, offset))
+            steps.append((length, placed[length], position + offset, window))
             placed[length] += n
             offset += length
-        sequence += n
+        position += n * window
+    for length, n in loose.items():
+        steps.append((length, placed[length], position, length))
+        position += n * length
     steps = np.array(sorted(steps), np.int64).reshape(-1, 4)
     ranked = (steps[:, 0] << 48) + steps[:, 1]
 
@@ -210,20 +239,57 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in batches:
             length, rank = batch.column("length").to_numpy(), batch.column("__rank").to_numpy()
             step = steps[np.searchsorted(ranked, (length << 48) + rank, "right") - 1]
-            columns = [*batch.columns[:-1], pa.array(step[:, 2] + rank - step[:, 1]), pa.array(step[:, 3])]
+            at = step[:, 2] + (rank - step[:, 1]) * step[:, 3]
+            columns = [*batch.columns[:-1], pa.array(at // window), pa.array(at % window)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "sequence_id", "offset"])
 
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    names = ["doc_id", "text_key", *PIECE]
     fields = ", ".join(f"{c} {pieces.schema[c].dataType.simpleString()}" for c in names)
     return ranks.select(*names, "__rank").mapInArrow(place, f"{fields}, sequence_id long, offset long")
 
 
+def cut_pieces(placed: DataFrame, docs: DataFrame, tokenizer: str, window: int = WINDOW, keep_words: bool = True) -> DataFrame:
+    """Cut `placed` pieces of `docs` in two where they run over the end of their sequence.
+
+    Only the texts of such pieces are tokenised again, each once, for the checksums of both parts.
+    """
+    placed = materialize(placed)
+    room = F.lit(window) - F.col("offset")
+    crossing = placed.where(room < F.col("length")).withColumn("room", room)
+    if crossing.isEmpty():
+        return placed.drop("text_key")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with loaded(tokenizer, keep_words) as encoder:
+            for batch in batches:
+                for key, text, cuts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    ids = np.append(encoder.encode([text or ""])[0], np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                    rows = [(key, c["start"], c["room"], zlib.crc32(ids[c["start"] :][: c["room"]]), zlib.crc32(ids[c["start"] + c["room"] :])) for c in cuts]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["text_key", "start", "room", "first", "second"])
+
+    # A text has one remainder, so it is cut at no more places than a window has.
+    cuts = crossing.groupBy("text_key").agg(F.collect_set(F.struct("start", "room")).alias("cuts"))
+    texts = docs.select(text_key(), "text").join(cuts, "text_key").dropDuplicates(["text_key"])
+    sums = texts.select("text_key", "text", "cuts").mapInArrow(run, "text_key binary, start long, room long, first long, second long")
+    part = lambda start, length, crc, sequence, offset: F.struct(
+        start.alias("start"), length.alias("length"), crc.alias("ids_crc32"), F.col("doc_tokens"), sequence.alias("sequence_id"), offset.alias("offset")
+    )
+    start, length, room, sequence = (F.col(c) for c in ("start", "length", "room", "sequence_id"))
+    halves = F.array(
+        part(start, room, F.col("first"), sequence, F.col("offset")),
+        part(start + room, length - room, F.col("second"), sequence + 1, F.lit(0).cast("long")),
+    )
+    both = crossing.join(sums, ["text_key", "start", "room"]).select("doc_id", F.inline(halves))
+    return placed.where(F.lit(window) - F.col("offset") >= F.col("length")).drop("text_key").unionByName(both)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, keep_words: bool = True) -> DataFrame:
     """Tokenise and pack `docs` (doc_id, text): one row per piece with its place.
 
     Every id of every row lies in exactly one piece; repeated rows are packed each.
     """
-    return pack_pieces(token_pieces(docs, tokenizer, window, keep_words=keep_words), window)
+    placed = pack_pieces(token_pieces(docs, tokenizer, window, keep_words=keep_words), window)
+    return cut_pieces(placed, docs, tokenizer, window, keep_words)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
