@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tsforge.functions.features import FEATURE_NAMES, series_arrays, with_series_features
+from tsforge.operators.grid import hourly_grid
 from tsforge.operators.metrics import regression_errors
 from tsforge.operators.prepare import apply_standard_scaler, chronological_split, fit_standard_scaler, head_rows
 from tsforge.operators.ridge import fit_ridge, predict_linear, ridge_one_feature
@@ -213,6 +214,11 @@ SELECT transformer_id, reading_time, inputs, target FROM (
 """
 
 
+def hourly_sensor_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings on a gapless hourly grid with missing values filled, so that lags in rows are lags in hours."""
+    return hourly_grid(clean_sensor(spark, folder), KEYS, ORDER, CHANNELS)
+
+
 def sensor_daily_features(spark: SparkSession, folder: str) -> DataFrame:
     """The 22 features of each transformer's oil temperature per UTC calendar day."""
     daily = clean_sensor(spark, folder).withColumn("day", utc_day(ORDER))
