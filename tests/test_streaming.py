@@ -7,6 +7,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tsforge.operators.runs import Runs
@@ -83,3 +84,17 @@ def test_runs_merge_in_any_order():
         for part in np.array_split(order, 4):
             runs = runs.add(Runs.merged(part, part + 1, label[part]))
         assert runs.segments().tolist() == [[1, 3, 2], [4, 7, 2], [9, 10, 1]]
+
+
+def test_windows_of_a_batch_leave_the_state_together():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.held = value
+
+    state, n = State(), 1005
+    batch = pd.DataFrame({"sample_idx": np.arange(n), "bvp": np.where(np.arange(n) == 3, np.nan, 1.0), "label": np.arange(n) % 2})
+    (found,) = windows._ready_windows((1,), iter([batch]), state)
+    assert found["window_start"].tolist() == list(range(0, 960, 10)) and set(found["share"]) == {0.5} and set(found["label"]) == {1}
+    assert found["points"][0] == [1.0] * 3 + [None] + [1.0] * 46 and state.held[0] == 960 and len(state.held[1]) == 45
