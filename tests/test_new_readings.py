@@ -37,6 +37,12 @@ def test_gaps_are_filled_on_straight_lines(spark, block_hours):
     assert count == len(got)
 
 
+def test_no_frame_is_read_anew_for_every_row(spark):
+    made = spark.createDataFrame([(1, START, 1.0)], "id long, at timestamp, a double")
+    plan = hourly_grid(made, ["id"], "at", ["a"])._jdf.queryExecution().executedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_saved_models_forecast_the_hour_after_newer_readings(spark):
     def readings(key, hours, missing=()):
         value = lambda h: None if h in missing else 20 + 5 * math.sin(h / 4)

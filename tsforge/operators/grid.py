@@ -36,21 +36,22 @@ def hourly_grid(readings: DataFrame, keys: list[str], time: str, channels: Seque
 
     known = {c: F.when(F.col(c).isNotNull(), F.struct(F.col("_hour").alias("h"), F.col(c).alias("v"))) for c in channels}
     borders = latest.groupBy(*keys, "_block").agg(*[f(k).alias(f"_{f.__name__}_{c}") for c, k in known.items() for f in (F.min, F.max)])
-    over_blocks = Window.partitionBy(*keys).orderBy("_block")
-    earlier = over_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    later = over_blocks.rowsBetween(1, Window.unboundedFollowing)
+    # What follows is looked up in falling order: Spark reads a frame that ends at the last row anew for every row.
+    over_blocks = Window.partitionBy(*keys)
+    earlier = over_blocks.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    later = over_blocks.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
     outside = blocks.join(borders, [*keys, "_block"], "left").select(
         *keys, "_block",
         *[F.last(f"_max_{c}", ignorenulls=True).over(earlier).alias(f"_before_{c}") for c in channels],
-        *[F.first(f"_min_{c}", ignorenulls=True).over(later).alias(f"_after_{c}") for c in channels],
+        *[F.last(f"_min_{c}", ignorenulls=True).over(later).alias(f"_after_{c}") for c in channels],
     )
 
-    within = Window.partitionBy(*keys, "_block").orderBy("_hour")
-    upto, onwards = within.rowsBetween(Window.unboundedPreceding, 0), within.rowsBetween(0, Window.unboundedFollowing)
+    within = Window.partitionBy(*keys, "_block")
+    upto, onwards = (within.orderBy(o).rowsBetween(Window.unboundedPreceding, 0) for o in (F.asc("_hour"), F.desc("_hour")))
     near = grid.join(outside, [*keys, "_block"]).select(
         *keys, "_hour", *channels,
         *[F.coalesce(F.last(k, ignorenulls=True).over(upto), F.col(f"_before_{c}")).alias(f"_before_{c}") for c, k in known.items()],
-        *[F.coalesce(F.first(k, ignorenulls=True).over(onwards), F.col(f"_after_{c}")).alias(f"_after_{c}") for c, k in known.items()],
+        *[F.coalesce(F.last(k, ignorenulls=True).over(onwards), F.col(f"_after_{c}")).alias(f"_after_{c}") for c, k in known.items()],
     )
 
     def value(c: str) -> F.Column:
