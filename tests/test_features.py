@@ -1,7 +1,9 @@
 """The 22 features and the corrected forms against the NumPy statement of them."""
 
 import math
+import time
 
+import numpy as np
 import pytest
 
 from tests.feature_numpy import features, longest_run, lz_complexity
@@ -73,3 +75,13 @@ def test_lz_example(spark):
     df = spark.createDataFrame([(1, vals)], "series_id BIGINT, points ARRAY<DOUBLE>")
     r = with_corrected_features(df, "points", keep=["series_id"]).collect()[0]
     assert math.isclose(r["lz_complexity"], lz_complexity(vals))
+
+
+def test_phrases_of_a_long_series_are_found_in_one_pass(spark):
+    n = 200_000
+    bits = np.random.default_rng(4).integers(0, 2, n).astype(float)
+    df = spark.createDataFrame([(1, bits.tolist()), (2, [1.0] * n)], "series_id long, points array<double>")
+    started = time.monotonic()
+    r, constant = with_corrected_features(df, "points", keep=["series_id"]).orderBy("series_id").collect()
+    assert 0.9 < r["lz_complexity"] * math.log2(n) < 1.3 and constant["lz_complexity"] == 2 / n
+    assert time.monotonic() - started < 30
