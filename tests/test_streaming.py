@@ -98,3 +98,9 @@ def test_windows_of_a_batch_leave_the_state_together():
     (found,) = windows._ready_windows((1,), iter([batch]), state)
     assert found["window_start"].tolist() == list(range(0, 960, 10)) and set(found["share"]) == {0.5} and set(found["label"]) == {1}
     assert found["points"][0] == [1.0] * 3 + [None] + [1.0] * 46 and state.held[0] == 960 and len(state.held[1]) == 45
+
+
+def test_runs_of_many_sessions_leave_a_task_together():
+    rows = [(2, 0, 1), (1, 4, 1), (1, 1, 0), (1, 2, 0), (1, 2, 0), (2, 1, 1), (1, 5, 0)]
+    (found,) = segments._intervals(iter([pd.DataFrame(rows, columns=["session_id", "sample_idx", "label"])]))
+    assert found.to_numpy().tolist() == [[1, 1, 3, 0], [1, 4, 5, 1], [1, 5, 6, 0], [2, 0, 2, 1]]

@@ -30,10 +30,13 @@ _STATE_SCHEMA = "changes long, start array<long>, end array<long>, label array<i
 def _intervals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Join a task's samples (session_id, sample_idx, label) to runs."""
     for frame in frames:
-        for session, rows in frame.groupby("session_id"):
-            start = rows["sample_idx"].to_numpy()
-            runs = Runs.merged(start, start + 1, rows["label"].to_numpy())
-            yield pd.DataFrame({"session_id": session, "start": runs.start, "end": runs.end, "label": runs.label})
+        rows = frame.sort_values(["session_id", "sample_idx"])
+        session, start, label = (rows[c].to_numpy() for c in ("session_id", "sample_idx", "label"))
+        # A run ends where the session or the label changes or an index is missing; repeats of an index stay in it.
+        first = np.append(True, (session[1:] != session[:-1]) | (label[1:] != label[:-1]) | (start[1:] > start[:-1] + 1))[: len(rows)]
+        at = np.flatnonzero(first)
+        last = np.append(at[1:], len(rows))[: len(at)] - 1
+        yield pd.DataFrame({"session_id": session[at], "start": start[at], "end": start[last] + 1, "label": label[at]})
 
 
 def _changed_segments(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
