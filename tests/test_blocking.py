@@ -2,6 +2,7 @@
 halo copies) as with one block per series."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tsforge.operators.sequence import dense_positions
 from tsforge.operators.windows import (
@@ -45,3 +46,11 @@ def test_dense_positions_small_spans(clean):
     a = dense_positions(clean.select("session_id", "sample_idx"), K, "sample_idx", block_span=37)
     b = dense_positions(clean.select("session_id", "sample_idx"), K, "sample_idx")
     assert _rows(a) == _rows(b)
+
+
+def test_numbered_rows_stay_dealt_over_tasks(spark):
+    rows = spark.range(5000).select((F.col("id") % 7).alias("k"), F.col("id").alias("i"))
+    placed = dense_positions(rows, ["k"], "i", block_span=100)
+    assert placed.where(F.col("pos") != F.floor(F.col("i") / 7)).count() == 0
+    # The rows are never broadcast to the few tasks that hold the offsets.
+    assert "Broadcast" not in placed._jdf.queryExecution().executedPlan().toString()
