@@ -22,3 +22,11 @@ from tsforge.plans import signal as S
 def test_matches_sql(spark, sf001, job, sql, key):
     n = assert_same(job(spark, sf001), sf001, sql, key)
     assert n > 0
+
+
+def test_windows_share_the_samples_they_have_in_common(spark, sf0001):
+    """Samples are gathered once, not once per window that holds them, and not at all for the rates."""
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    windows = plan(S.labelled_windows(spark, sf0001))
+    assert "collect_list" in windows and "sequence(" not in windows
+    assert "collect_list" not in plan(S.window_anomaly_rate(spark, sf0001))
