@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from tsforge.session import spread
+from tsforge.operators.boosting import BoostParams
+from tsforge.operators.ensembles import explain_rows, fit_ensembles
+from tsforge.session import materialize, side_by_side, spread
 
 
 def test_rows_that_lie_by_their_keys_are_dealt_anew(spark):
@@ -14,3 +16,15 @@ def test_rows_that_lie_by_their_keys_are_dealt_anew(spark):
         assert fitted.rdd.getNumPartitions() >= 100 and fitted.count() == 50
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_few_small_groups_are_explained_in_many_tasks(spark):
+    made = [(k, i, i % 2, [float(i), float(k)]) for k in range(20) for i in range(6)]
+    rows = spark.createDataFrame(made, "k long, id int, label int, x array<double>")
+    models = materialize(fit_ensembles(rows, ["k"], ["id"], "label", BoostParams(n_trees=2), classify=True))
+    explained = explain_rows(rows, models, ["k"])
+    assert explained.rdd.getNumPartitions() > 20 and explained.count() == len(made)
+
+
+def test_jobs_side_by_side_return_in_their_order(spark):
+    assert side_by_side(*[lambda n=n: spark.range(n).count() for n in (3, 1, 2)]) == [3, 1, 2]
